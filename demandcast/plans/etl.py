@@ -234,7 +234,7 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reconcile_raw_silver(raw: DataFrame, silver: DataFrame) -> DataFrame:
+def reconcile_layers(raw: DataFrame, silver: DataFrame) -> DataFrame:
     """Per month: raw and silver row counts and whether they are equal."""
     return reconcile_counts(with_month(raw), silver)
 
