@@ -32,6 +32,10 @@ FOREST_PARAMS = {
     "featureSubsetStrategy": "onethird",
     "seed": 42,
 }
+# Execution settings that do not change the model: keep each row's node id
+# cached between levels instead of re-walking the trees, and give the split
+# search more memory per pass so fewer passes over the data are needed.
+FOREST_EXECUTION = {"cacheNodeIds": True, "maxMemoryInMB": 1024, "checkpointInterval": 10}
 
 
 def naive_forecast(
@@ -168,7 +172,7 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str = "label",
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
 
-    settings = dict(FOREST_PARAMS)
+    settings = {**FOREST_PARAMS, **FOREST_EXECUTION}
     settings.update(params)
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
     forest = RandomForestRegressor(featuresCol="_features", labelCol=label, predictionCol="y_hat", **settings)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -47,6 +48,8 @@ from demandcast.sources.results import ResultStore
 PREDICTION_OUTPUT = ["zone_id", "ts_hour", "y", "y_hat", "month", "split_q", "model"]
 # Model names as the metrics log records them (predictions use the short names).
 METRICS_MODEL_NAMES = {"lr": "LinearRegression", "rf": "RandomForestRegressor"}
+# Forest fits of different months submitted to Spark at the same time.
+MAX_CONCURRENT_FITS = 4
 
 
 @dataclass
@@ -69,7 +72,10 @@ def prepare_model_input(gold_lag: DataFrame, q: float, features: Sequence[str] |
     rows = model_rows(gold_lag, features)
     labelled = temporal_split(rows, time_cutoffs(rows, q))
     ensure_checkpoint_dir(spark)
-    labelled = labelled.checkpoint()
+    # Spread every month over all task slots: each fit then uses the whole
+    # cluster, and the checkpoint cuts the lineage back to the raw trips.
+    slots = spark.sparkContext.defaultParallelism
+    labelled = labelled.repartition(slots, "month", "zone_id", "ts_hour").checkpoint()
     if labelled.isEmpty():
         raise ValueError("not enough history: no row has lag1, lag24 and lag168 present")
     return labelled, features
@@ -115,13 +121,18 @@ def forest_predictions(labelled: DataFrame, features: Sequence[str], **params) -
     """
     spark = labelled.sparkSession
     months = sorted(r["month"] for r in labelled.select("month").distinct().collect())
-    parts = []
-    importances = []
-    for month in months:
+
+    def fit(month: str):
         rows = labelled.where(F.col("month") == month)
         model = fit_forest(rows.where("is_train"), features, **params)
-        parts.append(_prediction_rows(model.transform(rows.where(~F.col("is_train"))), "rf"))
-        importances += [(month, *imp) for imp in forest_importances(model, features)]
+        scored = _prediction_rows(model.transform(rows.where(~F.col("is_train"))), "rf")
+        return scored, [(month, *imp) for imp in forest_importances(model, features)]
+
+    # Months are independent fits; a few run at once to keep all slots busy.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(months), MAX_CONCURRENT_FITS))) as pool:
+        fitted = list(pool.map(fit, months))
+    parts = [f[0] for f in fitted]
+    importances = [imp for f in fitted for imp in f[1]]
     schema = "month string, position int, feature string, importance double"
     imp_df = spark.createDataFrame(importances, schema)
     return reduce(DataFrame.unionByName, parts), imp_df
