@@ -35,7 +35,6 @@ from demandcast.session import ensure_checkpoint_dir, new_workspace
 from demandcast.sources.columns import pickups_source
 from demandcast.sources.layers import LayerStore
 from demandcast.sources.results import ResultStore
-from demandcast.sources.tables import read_table
 
 FACT_KEY = ["month", "zone_id", "ts_hour"]
 
@@ -46,10 +45,11 @@ def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_tri
     The schema is taken from the files present at start, as a file stream
     needs a fixed schema.
     """
-    schema = read_table(spark, folder, table).schema
+    pattern = f"{table}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
+        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(folder)
     )
