@@ -56,6 +56,11 @@ def value_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.value_bounds(align_predictions(spark, data_dir))
 
 
+def zone_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and zone, the chosen forest and linear runs' RMSE on their shared hours."""
+    return runs.zone_errors(align_predictions(spark, data_dir))
+
+
 def load_predictions(
     spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, zone: int = DEFAULT_ZONE, model: str = "rf"
 ) -> DataFrame:
