@@ -31,24 +31,28 @@ def fill_gaps(fact: DataFrame) -> DataFrame:
     """Dense hourly series: zero-count rows for missing hours of each zone.
 
     Keeps rows with a zone and an hour inside the load month, then adds every
-    hour between each (month, zone)'s first and last hour. Each series spans
-    at most one month of hours, so its grid is bounded.
+    hour between each (month, zone)'s first and last hour. One shuffle groups
+    each series with its hour -> count map, which holds at most the hours of
+    one month; the grid is exploded from it, so the output stays partitioned
+    by (month, zone) and a following per-series window needs no new shuffle.
     """
     inside = fact.where(
         F.col("zone_id").isNotNull()
         & F.col("ts_hour").isNotNull()
         & (year_month_key(F.col("ts_hour")) == F.col("month"))
-    ).select(*KEY, "pickups")
-    spans = inside.groupBy("month", "zone_id").agg(
-        F.min("ts_hour").alias("first_hour"), F.max("ts_hour").alias("last_hour")
     )
-    grid = spans.select(
+    series = inside.groupBy("month", "zone_id").agg(
+        F.min("ts_hour").alias("_first"),
+        F.max("ts_hour").alias("_last"),
+        F.map_from_entries(F.collect_list(F.struct("ts_hour", "pickups"))).alias("_counts"),
+    )
+    grid = series.select(
         "month",
         "zone_id",
-        F.explode(
-            F.sequence("first_hour", "last_hour", F.expr("INTERVAL 1 HOUR"))
-        ).alias("ts_hour"),
+        "_counts",
+        F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("ts_hour"),
     )
-    return grid.join(inside, KEY, "left").select(
-        *KEY, F.coalesce(F.col("pickups"), F.lit(0).cast("bigint")).alias("pickups")
+    return grid.select(
+        *KEY,
+        F.coalesce(F.try_element_at("_counts", F.col("ts_hour")), F.lit(0).cast("bigint")).alias("pickups"),
     )
