@@ -1,39 +1,25 @@
 """Session helpers: where jobs keep the folders they write.
 
-Jobs that store layers or results write below the shared folder the cluster
-names in ``spark.checkpoint.dir``. Local sessions without that setting get a
-fresh temporary folder, which is also registered as the checkpoint folder so
-``DataFrame.checkpoint()`` works. A cluster session without the setting is an
-error: a machine-local folder is not visible to every executor.
+Jobs that store layers, results or intermediate tables write below the shared
+folder that ``spark.checkpoint.dir`` names. A session without that setting is
+an error: a machine-local folder is not visible to every executor.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output of this session."""
-    configured = spark.conf.get(CHECKPOINT_KEY, None)
-    if configured:
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; set it to a folder every executor can reach"
-        )
-    local = tempfile.mkdtemp(prefix="demandcast-")
-    spark.conf.set(CHECKPOINT_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    if not configured:
+        raise RuntimeError(f"{CHECKPOINT_KEY} is not set; set it to a folder every executor can reach")
+    return configured.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -47,3 +33,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the shared folder (created by writers)."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back: later steps start from the files.
+
+    Unlike a cached table it survives the loss of executors, and steps that
+    read it twice see the same rows.
+    """
+    path = new_workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
