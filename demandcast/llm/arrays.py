@@ -22,8 +22,6 @@ def summed(rows: DataFrame, kind: type) -> dict[int, np.ndarray]:
         data = pa.array([x.tobytes() for x in sums.values()], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), data], ["part", "data"])
 
-    partial = rows.select("part", "data").repartition(ADDERS).mapInArrow(add, "part int, data binary").collect()
-    out: dict[int, np.ndarray] = {}
-    for row in partial:
-        out[row.part] = out.get(row.part, 0) + np.frombuffer(row.data, kind)
-    return out
+    schema = "part int, data binary"
+    sums = rows.select("part", "data").repartition(ADDERS).mapInArrow(add, schema).repartition(1).mapInArrow(add, schema)
+    return {row.part: np.frombuffer(row.data, kind) for row in sums.toLocalIterator()}
