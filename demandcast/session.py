@@ -42,5 +42,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     read it twice see the same rows.
     """
     path = new_workspace(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
