@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.arrays import summed
@@ -29,6 +29,7 @@ from demandcast.sources.tables import read_table
 
 SLOTS = 1 << 21  # counters of the shingle order; two shingles in one slot share a rank
 BROADCAST_IDS = 1_000_000
+BITS = 512  # of a set's parity sketch
 
 
 def _shingle_order(texts: DataFrame, size: int) -> np.ndarray:
@@ -53,13 +54,30 @@ def _set_hash(items: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nd
     return mix(np.add.reduceat(mix(items), starts) + sizes.astype(np.uint64)).view(np.int64)
 
 
+def _parity(text: np.ndarray, items: np.ndarray, n_texts: int) -> pa.Array:
+    """For each set, which of ``BITS`` slots hold an odd number of its items.
+
+    Two sets differ in at least as many items as their sketches differ in bits.
+    """
+    slot = ((items >> np.uint64(24)) % np.uint64(BITS)).astype(np.int64)
+    odd = np.bincount(text * BITS + slot, minlength=n_texts * BITS).astype(np.uint8) & 1
+    words = np.packbits(odd.reshape(n_texts, BITS), axis=1).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, words.size + 1, BITS // 64, dtype=np.int32)), pa.array(words.reshape(-1)))
+
+
+def _may_match(x: str, y: str, n: str, m: str, percent: int) -> Column:
+    """Whether sets with sketches ``x`` and ``y`` and sizes ``n`` and ``m`` can be similar enough."""
+    differ = sum((F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(BITS // 64)), F.lit(0))
+    return (100 + percent) * differ <= (100 - percent) * (F.col(n) + F.col(m))
+
+
 def _needed(sizes, percent: int):
     """Shingles that a document of ``sizes`` shares at least with any similar one."""
     return -(-sizes * percent // 100)
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, n, unit, grp, prefix``: the set's size and hash, its group and first shingles."""
+    """``doc_id, n, unit, grp, prefix, bits``: the set's size and hash, its group, first shingles and sketch."""
     order = docs.sparkSession.sparkContext.broadcast(_shingle_order(docs.select("text"), size))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,11 +97,11 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
             offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
             prefix = pa.ListArray.from_arrays(pa.array(offsets), pa.array(first.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n.astype(np.int64)), pa.array(unit), pa.array(grp), prefix],
-                ["doc_id", "n", "unit", "grp", "prefix"],
+                [batch.column("doc_id"), pa.array(n.astype(np.int64)), pa.array(unit), pa.array(grp), prefix, _parity(text, found, len(n))],
+                ["doc_id", "n", "unit", "grp", "prefix", "bits"],
             )
 
-    return docs.mapInArrow(cut, "doc_id bigint, n bigint, unit bigint, grp bigint, prefix array<bigint>")
+    return docs.mapInArrow(cut, "doc_id bigint, n bigint, unit bigint, grp bigint, prefix array<bigint>, bits array<bigint>")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -108,7 +126,9 @@ def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
 
 def _links(docs: DataFrame, units: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs of units that are similar enough, by their whole sets."""
+    """The pairs of units that are similar enough, by their whole sets; sketches rule out most others first."""
+    x, y = (units.select(F.col("unit").alias(u), F.col("n").alias(n), F.col("bits").alias(b)) for u, n, b in (("a", "n", "x"), ("b", "m", "y")))
+    pairs = stored(pairs.join(x, "a").join(y, ["b"]).where(_may_match("x", "y", "n", "m", percent)).select("a", "b"), "pairs")
     named = pairs.select("a").union(pairs.select("b")).distinct().toDF("unit")
     sets = stored(_sets(docs, units.join(named, "unit", "left_semi"), size), "shingle-sets")
     left = sets.select(F.col("unit").alias("a"), F.col("items").alias("x"))
@@ -135,7 +155,7 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     rows = stored(_prefixes(docs, size, percent), "prefixes")
     full = rows.where("n > 0")
-    units = full.groupBy("unit").agg(F.min("grp").alias("grp"), F.min("doc_id").alias("doc_id"))
+    units = full.groupBy("unit").agg(F.min("grp").alias("grp"), F.min("doc_id").alias("doc_id"), F.min("n").alias("n"), F.first("bits").alias("bits"))
     units = stored(units, "units")
 
     groups = full.groupBy("grp").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
@@ -153,32 +173,35 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     fits = F.least("n", "m") * 100 >= percent * F.greatest("n", "m")
     near = near.where(fits & (F.col("g") != F.col("h"))).select("g", "h").distinct()
     heads = units.groupBy("grp").agg(F.min("unit").alias("head"))
-    members = units.select("grp", "unit")
+    members = units.select("grp", "unit", "bits")
     first = near.join(members, F.col("g") == F.col("grp")).drop("grp").join(heads, F.col("h") == F.col("grp")).select("unit", "head")
     first = stored(_ordered(first.union(members.join(heads, "grp").select("unit", "head"))), "first-pairs")
     links = stored(_links(docs, units, first, size, percent), "first-links")
     found = components(links)
 
     # Second pass: every candidate pair that lies between two components.
-    placed = members.join(found, F.col("unit") == F.col("node"), "left").select("grp", "unit", F.coalesce("root", "unit").alias("root"))
+    placed = members.join(found, F.col("unit") == F.col("node"), "left").select("grp", "unit", "bits", F.coalesce("root", "unit").alias("root"))
     placed = stored(placed, "placed")
-    spans = placed.groupBy("grp").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
+    alone = F.when(F.count("*") == 1, F.first("bits"))  # a sketch speaks for a group of one set
+    spans = placed.groupBy("grp").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), alone.alias("bits"))
+    lists = postings.groupBy("grp").agg(F.collect_set("token").alias("tokens"))
     token = Window.partitionBy("token")
     mixed = postings.join(spans, "grp").withColumns({"least": F.min("lo").over(token), "most": F.max("hi").over(token)})
-    mixed = mixed.where("least < most").select("token", "grp", "n", "lo", "hi")
-    other = mixed.toDF("token", "grp2", "n2", "lo2", "hi2")
+    mixed = mixed.where("least < most").select("token", "grp", "n", "lo", "hi", "bits").join(lists, "grp")
+    x, y = mixed.alias("x"), mixed.select(*(F.col(c).alias(f"{c}2") for c in mixed.columns))
+    both = F.array_intersect("tokens", "tokens2")
     rest = lambda n: F.ceil(F.col(n) * percent / 100) - 1  # shingles outside the prefix
-    meet = (
-        mixed.join(other, "token")
-        .where((F.col("grp") < F.col("grp2")) & (F.least("lo", "lo2") < F.greatest("hi", "hi2")))
-        .where(F.least("n", "n2") * 100 >= percent * F.greatest("n", "n2"))
-        .groupBy("grp", "grp2", "n", "n2").agg(F.count("*").alias("shared"))
-        .where((F.col("shared") + F.greatest(rest("n"), rest("n2"))) * (100 + percent) >= percent * (F.col("n") + F.col("n2")))
-        .select("grp", "grp2")
-    )
+    meet = x.join(
+        y,
+        (F.col("token") == F.col("token2")) & (F.col("grp") < F.col("grp2")) & (F.least("lo", "lo2") < F.greatest("hi", "hi2"))
+        & (F.least("n", "n2") * 100 >= percent * F.greatest("n", "n2"))
+        & F.coalesce(_may_match("bits", "bits2", "n", "n2", percent), F.lit(True))
+        & (F.col("token") == F.array_min(both))  # each pair once
+        & ((F.size(both) + F.greatest(rest("n"), rest("n2"))) * (100 + percent) >= percent * (F.col("n") + F.col("n2"))),
+    ).select("grp", "grp2")
     meet = meet.union(spans.where("lo < hi").select("grp", "grp"))
     second = (
-        meet.join(placed.toDF("grp", "a", "root"), "grp").join(placed.toDF("grp2", "b", "root2"), "grp2").where("root <> root2").select("a", "b")
+        meet.join(placed.select("grp", F.col("unit").alias("a"), "root"), "grp").join(placed.select(F.col("grp").alias("grp2"), F.col("unit").alias("b"), F.col("root").alias("root2")), "grp2").where("root <> root2").select("a", "b")
     )
     second = stored(_ordered(second).join(first, ["a", "b"], "left_anti"), "second-pairs")
     more = _links(docs, units, second, size, percent)
