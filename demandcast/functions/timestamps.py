@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from demandcast.functions.text import strip_space
 
 # A text time that parses: date, a space or 'T', time, an optional fraction
-# of a second. Seconds stop at 59 so a leap-second text is not moved on.
+# of a second, of which six digits count. Seconds stop at 59 so a leap-second text is not moved on.
 TEXT_TIME_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-5][0-9](\.[0-9]+)?)$"
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-5][0-9](\.[0-9]{1,6})?)[0-9]*$"
 )
 
 

@@ -26,7 +26,7 @@ from demandcast.session import new_workspace
 from demandcast.sources.columns import (
     TIME_ALIASES,
     ZONE_ALIASES,
-    pick_column,
+    first_field,
     pickup_time,
     pickups_source,
     resolve_columns,
@@ -183,12 +183,12 @@ def ingest_new(store: LayerStore, raw: DataFrame, requested: Iterable[str]) -> l
     spark = raw.sparkSession
     wanted = spark.createDataFrame([(normalise_month(m),) for m in requested], "month string").distinct()
     present = store.months(SILVER)
-    new = wanted.join(present, "month", "left_anti")
-    rows = with_month(raw).join(new, "month", "left_semi")
-    months = sorted(r["month"] for r in rows.select("month").distinct().collect())
-    if months:
-        store.overwrite_months(rows, SILVER)
-    return months
+    new = [r["month"] for r in wanted.join(present, "month", "left_anti").collect()]
+    if not new:
+        return []
+    # Filtered by the stored column, so that the scan skips all other files.
+    rows = raw.where(F.col("load_month").isin([*new, *map(dash_month, new)]))
+    return store.overwrite_months(with_month(rows), SILVER)
 
 
 # ---------------------------------------------------------------- quality
@@ -218,12 +218,13 @@ def quarantine_bad_trips(spark: SparkSession, data_dir: str, store_dir: str | No
     store = _store(spark, store_dir)
     raw = _trips(spark, data_dir)
     labelled = label_trips(raw)
-    store.overwrite_months(labelled.where(F.col("reason").isNull()).drop("reason"), SILVER)
-    store.overwrite_months(labelled.where(F.col("reason").isNotNull()), QUARANTINE)
+    months = [r["month"] for r in labelled.select("month").distinct().collect()]
+    store.overwrite_months(labelled.where(F.col("reason").isNull()).drop("reason"), SILVER, also=months)
+    store.overwrite_months(labelled.where(F.col("reason").isNotNull()), QUARANTINE, also=months)
     cols = [*raw.columns, "month"]
     clean = store.read(SILVER).select(*cols, F.lit(None).cast("string").alias("reason"))
-    bad = store.read(QUARANTINE).select(*cols, "reason")
-    return clean.unionByName(bad)
+    bad = store.read(QUARANTINE)
+    return clean if bad is None else clean.unionByName(bad.select(*cols, "reason"))
 
 
 def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,10 +260,11 @@ def coerce_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fact_legacy(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Hourly fact of the older-layout month: renamed columns resolved, text times parsed."""
     store = _store(spark, store_dir)
-    fact = hourly_demand(pickups_source(_legacy(spark, data_dir)))
-    store.overwrite_months(fact, FACT)
-    months = [r["month"] for r in fact.select("month").distinct().collect()]
-    return store.read(FACT, months).select(*FACT_COLUMNS)
+    legacy = _legacy(spark, data_dir)
+    # One type per layer: the fact holds wide zone ids, the result has the input's type.
+    months = store.overwrite_months(hourly_demand(pickups_source(legacy, zone_type="bigint")), FACT)
+    zone = legacy.schema[resolve_columns(legacy)[1]].dataType
+    return store.read(FACT, months).select(*FACT_COLUMNS).withColumn("zone_id", F.col("zone_id").cast(zone))
 
 
 def legacy_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,10 +291,9 @@ def resolve_source_columns(
     rows = []
     for name in tables:
         df = read_table(spark, data_dir, name)
-        time_col = pick_column(df, TIME_ALIASES)
-        zone_col = pick_column(df, ZONE_ALIASES)
-        is_text = None if time_col is None else isinstance(df.schema[time_col].dataType, StringType)
-        rows.append((name, time_col, zone_col, is_text))
+        time, zone = first_field(df, TIME_ALIASES), first_field(df, ZONE_ALIASES)
+        is_text = time and isinstance(time.dataType, StringType)
+        rows.append((name, time and time.name, zone and zone.name, is_text))
     return spark.createDataFrame(rows, "source string, time_column string, zone_column string, time_is_text boolean")
 
 
@@ -310,8 +311,7 @@ def merge_fact_batch(store: LayerStore, pickups: DataFrame, batch_id: str) -> li
     partitions present are the record of merged batches.
     """
     counts = hourly_demand(pickups).withColumn("batch_id", F.lit(batch_id))
-    store.overwrite_months(counts, FACT_BATCHES, partition_by=("month", "batch_id"))
-    return sorted(r["month"] for r in counts.select("month").distinct().collect())
+    return store.overwrite_months(counts, FACT_BATCHES, partition_by=("month", "batch_id"))
 
 
 def merged_fact(store: LayerStore, months: Iterable[str] | None = None) -> DataFrame:

@@ -5,9 +5,9 @@ present. The month's cutoff puts a share ``q`` of those rows (all zones) in
 training; the model is fitted on them and scores the rest one step ahead.
 Zone is not a feature; hour and day of week are plain numbers.
 
-The model input is checkpointed to the shared checkpoint folder before
-fitting: fits read it several times, and a lost executor then recomputes
-from the checkpoint instead of from the raw trips.
+The model input is written to the shared checkpoint folder before fitting:
+fits read it several times, and a lost executor then recomputes from those
+files instead of from the raw trips.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from demandcast.functions.months import normalise_month
 from demandcast.operators.features import (
     ROLLING,
     lag_features,
@@ -42,7 +43,7 @@ from demandcast.operators.forecasters import (
 from demandcast.operators.metrics import rmse
 from demandcast.operators.split import temporal_split, time_cutoffs
 from demandcast.plans.demand import gold_lag_all_months, hourly_demand
-from demandcast.session import ensure_checkpoint_dir, new_workspace
+from demandcast.session import ensure_checkpoint_dir, new_workspace, shared_dir
 from demandcast.sources.results import ResultStore
 
 PREDICTION_OUTPUT = ["zone_id", "ts_hour", "y", "y_hat", "month", "split_q", "model"]
@@ -63,22 +64,23 @@ class BacktestResult:
 
 
 def prepare_model_input(gold_lag: DataFrame, q: float, features: Sequence[str] | None = None):
-    """Model rows with ``split_q`` and ``is_train``, checkpointed; and the feature list.
+    """Model rows with ``split_q`` and ``is_train``, written by month; and the feature list.
 
-    Raises ValueError when a lag column is missing or no row has full history.
+    Raises ValueError when a lag column is missing or a month has no row with full history.
     """
     spark = gold_lag.sparkSession
     features = list(features) if features is not None else present_features(gold_lag)
     rows = model_rows(gold_lag, features)
     labelled = temporal_split(rows, time_cutoffs(rows, q))
-    ensure_checkpoint_dir(spark)
-    # Spread every month over all task slots: each fit then uses the whole
-    # cluster, and the checkpoint cuts the lineage back to the raw trips.
-    slots = spark.sparkContext.defaultParallelism
-    labelled = labelled.repartition(slots, "month", "zone_id", "ts_hour").checkpoint()
-    if labelled.isEmpty():
-        raise ValueError("not enough history: no row has lag1, lag24 and lag168 present")
-    return labelled, features
+    # Written by month: each month's fit then reads its own folder only.
+    path = new_workspace(spark, "model-input")
+    labelled.repartition("month").write.partitionBy("month").parquet(path)
+    kept = spark.read.schema(labelled.schema).parquet(path).select(*labelled.columns)
+    asked = {r["month"] for r in gold_lag.select("month").distinct().collect()}
+    missing = sorted(asked - {r["month"] for r in kept.select("month").distinct().collect()}, key=str)
+    if missing or not asked:
+        raise ValueError(f"not enough history: no row has lag1, lag24 and lag168 present in {missing or 'any month'}")
+    return kept, features
 
 
 def _prediction_rows(scored: DataFrame, model: str) -> DataFrame:
@@ -123,7 +125,8 @@ def forest_predictions(labelled: DataFrame, features: Sequence[str], **params) -
     months = sorted(r["month"] for r in labelled.select("month").distinct().collect())
 
     def fit(month: str):
-        rows = labelled.where(F.col("month") == month)
+        # Spread over all task slots, so that each fit uses the whole cluster.
+        rows = labelled.where(F.col("month") == month).repartition(spark.sparkContext.defaultParallelism, "zone_id", "ts_hour")
         model = fit_forest(rows.where("is_train"), features, **params)
         scored = _prediction_rows(model.transform(rows.where(~F.col("is_train"))), "rf")
         return scored, [(month, *imp) for imp in forest_importances(model, features)]
@@ -141,18 +144,26 @@ def forest_predictions(labelled: DataFrame, features: Sequence[str], **params) -
 def _store_run(
     store: ResultStore,
     predictions: DataFrame,
-    metrics: DataFrame,
+    model: str,
+    features: Sequence[str],
     run_id: str | None,
     run_ts: dt.datetime | None,
+    importances: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, str]:
-    """Write predictions, then the metrics row that marks the run complete; read them back."""
+    """Write predictions, then the metrics row that marks the run complete; read them back.
+
+    The metrics come from the stored predictions, so the test rows are scored once.
+    """
     run_id = run_id or str(uuid.uuid4())
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     tag = {"run_id": F.lit(run_id), "run_ts": F.lit(run_ts).cast("timestamp")}
     store.append_predictions(predictions.withColumns(tag))
-    store.append_metrics(metrics.withColumns(tag))
-    preds = store.predictions().where(F.col("run_id") == run_id).select(*PREDICTION_OUTPUT)
-    mets = store.metrics().where(F.col("run_id") == run_id)
+    if importances is not None:
+        store.append_importances(importances.withColumns(tag))
+    mine = (F.col("run_id") == run_id) & (F.col("model") == model)
+    preds = store.predictions().where(mine).select(*PREDICTION_OUTPUT)
+    store.append_metrics(_metrics_rows(preds, model, features).drop("n_test").withColumns(tag))
+    mets = store.metrics().where((F.col("run_id") == run_id) & (F.col("model") == METRICS_MODEL_NAMES.get(model, model)))
     return preds, mets, run_id
 
 
@@ -166,10 +177,9 @@ def run_linear_backtest(
     """Linear backtest of every month of ``gold_lag``; stores the run when ``store`` is given."""
     labelled, features = prepare_model_input(gold_lag, q)
     preds = linear_predictions(labelled, features)
-    mets = _metrics_rows(preds, "lr", features)
     if store is None:
-        return BacktestResult(preds.select(*PREDICTION_OUTPUT), mets)
-    p, m, rid = _store_run(store, preds, mets.drop("n_test"), run_id, run_ts)
+        return BacktestResult(preds.select(*PREDICTION_OUTPUT), _metrics_rows(preds, "lr", features))
+    p, m, rid = _store_run(store, preds, "lr", features, run_id, run_ts)
     return BacktestResult(p, m, run_id=rid)
 
 
@@ -186,24 +196,37 @@ def run_forest_backtest(
     preds, importances = forest_predictions(labelled, features, **params)
     if store is None:
         return BacktestResult(preds, _metrics_rows(preds, "rf", features), importances)
-    mets = _metrics_rows(preds, "rf", features).drop("n_test")
-    p, m, rid = _store_run(store, preds, mets, run_id, run_ts)
+    p, m, rid = _store_run(store, preds, "rf", features, run_id, run_ts, importances)
     return BacktestResult(p, m, importances, rid)
 
 
 # ---------------------------------------------------------------- jobs
 
 
-def backtest_linear(spark: SparkSession, data_dir: str, q: float = 0.8, store_dir: str | None = None) -> DataFrame:
-    """Linear model per load month: stores test predictions and metrics, returns the predictions."""
-    store = ResultStore(spark, store_dir or new_workspace(spark, "results"))
-    return run_linear_backtest(gold_lag_all_months(spark, data_dir), q, store).predictions
+def results_dir(spark: SparkSession) -> str:
+    """Where backtests store their results, and reports find them, unless told otherwise."""
+    return f"{shared_dir(spark)}/results"
+
+
+def _gold(spark: SparkSession, data_dir: str, months: Sequence[str] | None) -> DataFrame:
+    gold = gold_lag_all_months(spark, data_dir)
+    return gold if months is None else gold.where(F.col("month").isin([normalise_month(m) for m in months]))
 
 
-def backtest_forest(spark: SparkSession, data_dir: str, q: float = 0.8, store_dir: str | None = None) -> DataFrame:
-    """Random forest per load month: stores test predictions and metrics, returns the predictions."""
-    store = ResultStore(spark, store_dir or new_workspace(spark, "results"))
-    return run_forest_backtest(gold_lag_all_months(spark, data_dir), q, store).predictions
+def backtest_linear(
+    spark: SparkSession, data_dir: str, q: float = 0.8, store_dir: str | None = None, months: Sequence[str] | None = None
+) -> DataFrame:
+    """Linear model per load month (all, or ``months``): stores test predictions and metrics, returns the predictions."""
+    store = ResultStore(spark, store_dir or results_dir(spark))
+    return run_linear_backtest(_gold(spark, data_dir, months), q, store).predictions
+
+
+def backtest_forest(
+    spark: SparkSession, data_dir: str, q: float = 0.8, store_dir: str | None = None, months: Sequence[str] | None = None, **params
+) -> DataFrame:
+    """Random forest per load month (all, or ``months``): stores predictions, importances and metrics, returns the predictions."""
+    store = ResultStore(spark, store_dir or results_dir(spark))
+    return run_forest_backtest(_gold(spark, data_dir, months), q, store, **params).predictions
 
 
 def feature_importances(spark: SparkSession, data_dir: str, q: float = 0.8) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reports over the stored backtest results (metrics and predictions logs).
 
 These jobs read the ``forecast_metrics`` and ``forecast_predictions`` tables
+(or, given a ``ResultStore`` in place of the folder, what backtests stored there)
 and give the data behind the model comparison report: the latest metrics,
 the leaderboard, each model's chosen run aligned hour by hour, and the axis
 bounds of the plots. Nothing is collected; each job returns a DataFrame.
@@ -15,54 +16,59 @@ from demandcast.functions.months import normalise_month
 from demandcast.operators import runs
 from demandcast.operators.metrics import round_metric
 from demandcast.sources.columns import require_columns
+from demandcast.sources.results import ResultStore
 from demandcast.sources.tables import read_table
 
 DEFAULT_MONTH = "2016_01"
 DEFAULT_ZONE = 237
 
 
-def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "forecast_metrics")
+def _metrics(spark: SparkSession, source: str | ResultStore) -> DataFrame:
+    if isinstance(source, ResultStore):
+        return source.metrics()
+    return read_table(spark, source, "forecast_metrics")
 
 
-def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "forecast_predictions")
+def _predictions(spark: SparkSession, source: str | ResultStore) -> DataFrame:
+    if isinstance(source, ResultStore):
+        return source.predictions()
+    return read_table(spark, source, "forecast_predictions")
 
 
-def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_metrics(spark: SparkSession, data_dir: str | ResultStore) -> DataFrame:
     """Per month and model, the stored metrics row with the highest split quantile."""
     return runs.latest_metrics(_metrics(spark, data_dir))
 
 
-def leaderboard(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def leaderboard(spark: SparkSession, data_dir: str | ResultStore, month: str = DEFAULT_MONTH) -> DataFrame:
     """Each model's latest RMSE for a month, rounded to 2 places (halves to even)."""
     m = normalise_month(month)
     latest = runs.latest_metrics(_metrics(spark, data_dir).where(F.col("month") == m))
     return latest.select("model", round_metric(F.col("rmse")).alias("rmse"))
 
 
-def latest_run_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_run_predictions(spark: SparkSession, data_dir: str | ResultStore) -> DataFrame:
     """Only each month and model's chosen run, repeated rows once."""
     return runs.latest_run_predictions(_predictions(spark, data_dir))
 
 
-def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_predictions(spark: SparkSession, data_dir: str | ResultStore) -> DataFrame:
     """Chosen forest and linear runs side by side per month, zone and hour."""
     return runs.align_predictions(_predictions(spark, data_dir))
 
 
-def value_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_bounds(spark: SparkSession, data_dir: str | ResultStore) -> DataFrame:
     """Common axis range of each zone's comparison series."""
     return runs.value_bounds(align_predictions(spark, data_dir))
 
 
-def zone_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_error_report(spark: SparkSession, data_dir: str | ResultStore) -> DataFrame:
     """Per month and zone, the chosen forest and linear runs' RMSE on their shared hours."""
     return runs.zone_errors(align_predictions(spark, data_dir))
 
 
 def load_predictions(
-    spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, zone: int = DEFAULT_ZONE, model: str = "rf"
+    spark: SparkSession, data_dir: str | ResultStore, month: str = DEFAULT_MONTH, zone: int = DEFAULT_ZONE, model: str = "rf"
 ) -> DataFrame:
     """One model's stored predictions for a month and zone, every run, ordered by hour."""
     preds = require_columns(_predictions(spark, data_dir), ["ts_hour", "y", "y_hat"], "predictions store")
@@ -87,29 +93,29 @@ def _require_both_models(preds: DataFrame, month: str, zone: int) -> None:
 
 
 def comparison_series(
-    spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, zone: int = DEFAULT_ZONE
+    spark: SparkSession, data_dir: str | ResultStore, month: str = DEFAULT_MONTH, zone: int = DEFAULT_ZONE
 ) -> DataFrame:
     """One zone's actual and both models' predictions per hour for a month."""
     m = normalise_month(month)
     preds = _predictions(spark, data_dir)
     _require_both_models(preds, m, zone)
-    scoped = preds.where((F.col("month") == m) & (F.col("zone_id") == zone))
-    aligned = runs.align_predictions(scoped)
+    # The runs are chosen for the whole month; a chosen run may lack the zone.
+    aligned = runs.align_predictions(preds.where(F.col("month") == m)).where(F.col("zone_id") == zone)
     return aligned.select("ts_hour", "y_true", "y_pred_rf", "y_pred_lr").orderBy("ts_hour")
 
 
-def rmse_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def rmse_by_run(spark: SparkSession, data_dir: str | ResultStore) -> DataFrame:
     """Each stored run's error recomputed from its predictions, per zone and overall."""
     return runs.rmse_by_run(_predictions(spark, data_dir))
 
 
-def incomplete_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def incomplete_runs(spark: SparkSession, data_dir: str | ResultStore) -> DataFrame:
     """Runs that wrote metrics but no predictions."""
     return runs.incomplete_runs(_metrics(spark, data_dir), _predictions(spark, data_dir))
 
 
 def plot_report_data(
-    spark: SparkSession, data_dir: str, month: str = "2016_02", zone: int = DEFAULT_ZONE
+    spark: SparkSession, data_dir: str | ResultStore, month: str = "2016_02", zone: int = DEFAULT_ZONE
 ) -> DataFrame:
     """Everything the comparison report shows for a month and zone, as one tagged table.
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from demandcast.functions.months import underscore_month
 from demandcast.functions.timestamps import parse_text_time
@@ -23,13 +23,10 @@ ZONE_ALIASES = ("PULocationID", "pu_location_id", "PUlocationID", "pickup_zone_i
 LAGS = ("lag1", "lag24", "lag168")
 
 
-def pick_column(df: DataFrame, candidates: Sequence[str]) -> str | None:
-    """The first candidate that is a column of ``df`` (case-sensitive), else None."""
-    present = set(df.columns)
-    for name in candidates:
-        if name in present:
-            return name
-    return None
+def first_field(df: DataFrame, aliases: Sequence[str]) -> StructField | None:
+    """The schema field of the first alias that ``df`` has (case-sensitive)."""
+    fields = {f.name: f for f in df.schema}
+    return next((fields[a] for a in aliases if a in fields), None)
 
 
 def resolve_columns(
@@ -38,14 +35,14 @@ def resolve_columns(
     zone_aliases: Sequence[str] = ZONE_ALIASES,
 ) -> tuple[str, str, bool]:
     """(time column, zone column, time is text). Raises ValueError if one is missing."""
-    time_col = pick_column(df, time_aliases)
-    zone_col = pick_column(df, zone_aliases)
-    if time_col is None:
-        raise ValueError(f"no pickup time column found; looked for {list(time_aliases)}")
-    if zone_col is None:
-        raise ValueError(f"no pickup zone column found; looked for {list(zone_aliases)}")
-    is_text = isinstance(df.schema[time_col].dataType, StringType)
-    return time_col, zone_col, is_text
+    found = []
+    for what, aliases in (("time", time_aliases), ("zone", zone_aliases)):
+        field = first_field(df, aliases)
+        if field is None:
+            raise ValueError(f"no pickup {what} column found; looked for {list(aliases)}")
+        found.append(field)
+    time, zone = found
+    return time.name, zone.name, isinstance(time.dataType, StringType)
 
 
 def pickup_time(df: DataFrame, time_col: str, is_text: bool) -> Column:
@@ -85,10 +82,3 @@ def require_columns(df: DataFrame, names: Sequence[str], what: str = "input") ->
     if missing:
         raise ValueError(f"{what} lacks required columns {missing}")
     return df
-
-
-def require_rows(df: DataFrame, what: str) -> DataFrame:
-    """Return ``df`` if it holds at least one row; else raise ValueError."""
-    if df.isEmpty():
-        raise ValueError(f"{what}: no rows")
-    return df

@@ -1,17 +1,21 @@
 """Month-partitioned layer store (silver, fact, gold, gold_lag and others).
 
-Every layer is a Parquet table under ``<root>/<layer>`` partitioned by
-``month`` (``YYYY_MM``). Writes replace whole months with dynamic partition
-overwrite, so
+A layer's rows lie in ``<root>/<layer>/version=.../month=...``. A write adds a
+new version with the months it holds and then records, in one small file below
+``<root>/<layer>.current``, that these months are read from there. So
 
 - months not in the written data are never touched;
-- a rerun of the same write converges to the same layer, because the job
-  writes into a staging folder and only swaps the months in at commit;
-- a stop during the write leaves the months as they were before it.
+- a stop before the record is written leaves the old months whole, and a stop
+  after it the new ones;
+- the job that writes may read the months it replaces.
+
+Replaced versions stay on disk until someone removes them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -36,27 +40,55 @@ class LayerStore:
     def path(self, layer: str) -> str:
         return f"{self.root}/{layer}"
 
-    def overwrite_months(self, df: DataFrame, layer: str, partition_by: tuple[str, ...] = ("month",)) -> None:
-        """Replace the months present in ``df`` with its rows; keep all other months."""
-        (
-            df.write.format(self.fmt)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .save(self.path(layer))
-        )
+    def overwrite_months(
+        self, df: DataFrame, layer: str, partition_by: tuple[str, ...] = ("month",), also: Iterable[str] = ()
+    ) -> list[str]:
+        """Replace the partitions present in ``df`` with its rows; keep all others. Returns the months replaced.
+
+        Months in ``also`` are replaced even if ``df`` has no row of them: they are then empty.
+        """
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+        self.write_version(df, layer, partition_by, version)
+        return self.switch(layer, partition_by, version, also)
+
+    def write_version(self, df: DataFrame, layer: str, partition_by: tuple[str, ...], version: str) -> None:
+        """Write ``df`` beside what is read now."""
+        df.write.format(self.fmt).partitionBy(*partition_by).save(f"{self.path(layer)}/version={version}")
+
+    def switch(self, layer: str, partition_by: tuple[str, ...], version: str, also: Iterable[str] = ()) -> list[str]:
+        """Read the partitions of ``version`` from now on."""
+        written = self._load(f"{self.path(layer)}/version={version}")
+        parts = [] if written is None else written.select(*partition_by).distinct().collect()
+        rows = [(p[0], "/".join(f"{c}={v}" for c, v in zip(partition_by, p, strict=True)), version, False) for p in parts]
+        rows += [(m, f"month={m}", version, True) for m in sorted(set(also) - {p[0] for p in parts})]
+        if rows:
+            records = self.spark.createDataFrame(rows, "month string, part string, version string, empty boolean")
+            records.coalesce(1).write.mode("append").parquet(f"{self.path(layer)}.current")
+        return sorted({r[0] for r in rows}, key=str)
+
+    def _load(self, *paths: str, base: str | None = None) -> DataFrame | None:
+        reader = self.spark.read.format(self.fmt)
+        try:
+            return (reader.option("basePath", base) if base else reader).load(list(paths))
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
 
     def read(self, layer: str, months: Iterable[str] | None = None) -> DataFrame | None:
-        """The layer, or only ``months`` of it (pruned to their folders); None if absent."""
+        """The layer, or only ``months`` of it (only their folders are read); None if there are none."""
         try:
-            df = self.spark.read.format(self.fmt).load(self.path(layer))
+            records = self.spark.read.parquet(f"{self.path(layer)}.current")
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            if "PATH_NOT_FOUND" in str(err):
                 return None
             raise
         if months is not None:
-            df = df.where(F.col("month").isin(list(months)))
-        return df
+            records = records.where(F.col("month").isin(list(months)))
+        latest = records.groupBy("part").agg(F.max(F.struct("version", "empty")).alias("now"))
+        paths = [f"{self.path(layer)}/version={r.now.version}/{r.part}" for r in latest.collect() if not r.now.empty]
+        found = self._load(*sorted(paths), base=self.path(layer)) if paths else None
+        return None if found is None else found.drop("version")
 
     def months(self, layer: str) -> DataFrame:
         """Distinct months stored in a layer, as a one-column DataFrame."""

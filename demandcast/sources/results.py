@@ -13,14 +13,15 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from demandcast.sources.columns import require_columns
 
+FILE_FORMATS = ("parquet", "orc", "json", "avro")
 METRICS_COLUMNS = ["run_id", "run_ts", "month", "split_q", "rmse", "model", "used_rolling"]
 PREDICTION_COLUMNS = [
     "run_id", "run_ts", "zone_id", "ts_hour", "y", "y_hat", "month", "split_q", "model",
 ]
+IMPORTANCE_COLUMNS = ["run_id", "run_ts", "month", "position", "feature", "importance"]
 
 
 class ResultStore:
@@ -29,6 +30,8 @@ class ResultStore:
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", options: dict | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        if fmt not in FILE_FORMATS:
+            raise ValueError(f"results are stored as files ({', '.join(FILE_FORMATS)}), not as {fmt!r}")
         self.fmt = fmt
         self.options = dict(options or {})
 
@@ -59,18 +62,18 @@ class ResultStore:
     def append_metrics(self, metrics: DataFrame) -> None:
         """Add a run's metrics rows (columns as ``METRICS_COLUMNS``)."""
         require_columns(metrics, METRICS_COLUMNS, "metrics")
-        self._write(metrics.select(*METRICS_COLUMNS), "metrics", ["month", "run_id"])
+        self._write(metrics.select(*METRICS_COLUMNS), "metrics", ["model", "month", "run_id"])
+
+    def append_importances(self, importances: DataFrame) -> None:
+        """Add the feature importances of a forest run (columns as ``IMPORTANCE_COLUMNS``)."""
+        require_columns(importances, IMPORTANCE_COLUMNS, "importances")
+        self._write(importances.select(*IMPORTANCE_COLUMNS), "importances", ["month", "run_id"])
+
+    def importances(self) -> DataFrame | None:
+        return self._read("importances", IMPORTANCE_COLUMNS)
 
     def predictions(self) -> DataFrame | None:
         return self._read("predictions", PREDICTION_COLUMNS)
 
     def metrics(self) -> DataFrame | None:
         return self._read("metrics", METRICS_COLUMNS)
-
-
-def run_predictions(store: ResultStore, run_ids: list[str]) -> DataFrame:
-    """The stored predictions of some runs (pruned to their folders)."""
-    df = store.predictions()
-    if df is None:
-        raise FileNotFoundError(f"no predictions stored under {store.root}")
-    return df.where(F.col("run_id").isin(run_ids))

@@ -13,10 +13,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table; the schema comes from the file footers."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
-    """The first ``n`` rows, in ``order_by`` order when given (any rows otherwise)."""
-    if order_by:
-        df = df.orderBy(*order_by)
-    return df.limit(n)

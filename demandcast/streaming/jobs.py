@@ -30,8 +30,8 @@ from pyspark.sql.streaming import StreamingQuery
 from demandcast.operators.demand import hourly_demand
 from demandcast.operators.runs import latest_metrics
 from demandcast.plans.etl import with_month
-from demandcast.operators.features import lag_features
-from demandcast.session import ensure_checkpoint_dir, new_workspace
+from demandcast.operators.features import lag_features, model_rows
+from demandcast.session import new_workspace, stored
 from demandcast.sources.columns import pickups_source
 from demandcast.sources.layers import LayerStore
 from demandcast.sources.results import ResultStore
@@ -39,20 +39,17 @@ from demandcast.sources.results import ResultStore
 FACT_KEY = ["month", "zone_id", "ts_hour"]
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the files ``<table>*.parquet`` landing in ``folder``.
+def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream what lands in ``folder`` as ``<table>*.parquet``, single files or folders of part files.
 
     The schema is taken from the files present at start, as a file stream
-    needs a fixed schema.
+    needs a fixed schema. A batch takes all new files unless a limit is given.
     """
-    pattern = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    pattern = f"{folder.rstrip('/')}/{table}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(pattern).schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(pattern)
 
 
 def _run(writer, continuous: bool) -> StreamingQuery:
@@ -67,8 +64,8 @@ def _run(writer, continuous: bool) -> StreamingQuery:
 def merge_keys(store: LayerStore, layer: str, updates: DataFrame, keys: list[str]) -> None:
     """Replace the rows of ``keys`` present in ``updates``; only their months are rewritten.
 
-    NULL keys match NULL keys. The new month content is checkpointed before
-    the write so the job never reads the folders it is replacing.
+    NULL keys match NULL keys. The store writes new folders and keeps the old
+    ones, so the job may read the months that it replaces.
     """
     months = [r["month"] for r in updates.select("month").distinct().collect()]
     if not months:
@@ -80,8 +77,7 @@ def merge_keys(store: LayerStore, layer: str, updates: DataFrame, keys: list[str
         existing = existing.select(*updates.columns)
         cond = [existing[k].eqNullSafe(updates[k]) for k in keys]
         merged = existing.join(updates, cond, "left_anti").unionByName(updates)
-    ensure_checkpoint_dir(store.spark)
-    store.overwrite_months(merged.checkpoint(), layer)
+    store.overwrite_months(merged, layer)
 
 
 # ---------------------------------------------------------------- silver ingest
@@ -120,7 +116,7 @@ def stream_hourly_demand(
     counts = hourly_demand(pickups_source(source))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_keys(store, "fact", batch, FACT_KEY)
+        merge_keys(store, "fact", stored(batch, "fact-batch"), FACT_KEY)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _run(writer, continuous)
@@ -144,7 +140,7 @@ def stream_latest_metrics(
     latest = latest_metrics(source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_keys(store, "latest_metrics", batch, ["month", "model"])
+        merge_keys(store, "latest_metrics", stored(batch, "metrics-batch"), ["month", "model"])
 
     writer = latest.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _run(writer, continuous)
@@ -182,13 +178,18 @@ def stream_model_refresh(
     from demandcast.plans.models import run_forest_backtest, run_linear_backtest
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        tagged = with_month(batch).withColumn("batch_id", F.lit(str(batch_id)))
+        tagged = stored(with_month(batch).withColumn("batch_id", F.lit(str(batch_id))), "trip-batch")
         months = [r["month"] for r in tagged.select("month").distinct().collect()]
         if not months:
             return
         layers.overwrite_months(tagged, "silver", partition_by=("month", "batch_id"))
         silver = layers.read("silver", months)
         gold = lag_features(hourly_demand(pickups_source(silver, month=F.col("month"))))
+        # A month's first week has no lag of 168 rows: it is stored, and fitted once it has.
+        ready = [r["month"] for r in model_rows(gold).select("month").distinct().collect()]
+        if not ready:
+            return
+        gold = gold.where(F.col("month").isin(ready))
         run_ts = dt.datetime.now(dt.timezone.utc)
         run_linear_backtest(gold, q, results, run_id=f"refresh-{batch_id}-lr", run_ts=run_ts)
         run_forest_backtest(gold, q, results, run_id=f"refresh-{batch_id}-rf", run_ts=run_ts, **forest_params)
