@@ -121,5 +121,5 @@ def test_month_filter_is_pruned_to_its_folder(spark, small, tmp_path, capsys):
     etl.ingest_all(store, spark.read.parquet(f"{small}/trips.parquet"))
     store.read(SILVER, ["2016_02"]).select("PULocationID").explain(mode="formatted")
     plan = capsys.readouterr().out
-    assert "PartitionFilters: [isnotnull(month" in plan and "2016_02" in plan
+    assert "month=2016_02" in plan and "month=2016_01" not in plan
     assert "ReadSchema: struct<PULocationID:bigint>" in plan
