@@ -210,9 +210,13 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def learn_from_labels(docs: DataFrame, labels: DataFrame) -> Model:
-    """A model from the labelled documents that aren't held out."""
+    """A model from the labelled documents that aren't held out, about ``SAMPLE`` of them at most."""
     marks = labels.where("toxic is not null").groupBy(F.col("doc_id").alias("of")).agg(F.max("toxic").alias("toxic"))
-    known = docs.where(~held_out()).select("doc_id", "text").join(marks, F.col("doc_id") == F.col("of"))
+    marks = marks.where(~held_out("of"))
+    # No more labels than are learnt from: few enough to send to every task.
+    share = min(1.0, SAMPLE / max(1, marks.count()))
+    marks = marks.where(F.pmod(F.xxhash64("of"), F.lit(1_000_000)) < share * 1_000_000)
+    known = docs.select("doc_id", "text").join(F.broadcast(marks), F.col("doc_id") == F.col("of"))
     return learn(known.select("text", "toxic"))
 
 
