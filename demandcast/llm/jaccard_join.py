@@ -159,7 +159,7 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     units = stored(units, "units")
 
     groups = full.groupBy("grp").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    tokens = groups.select("grp", "n", F.explode("prefix").alias("token"))
+    tokens = groups.select("grp", "n", F.posexplode("prefix").alias("place", "token"))
     per_token = tokens.withColumn("holders", F.count("*").over(Window.partitionBy("token"))).where("holders > 1")
     postings = stored(per_token, "postings")
 
@@ -184,21 +184,18 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     placed = stored(placed, "placed")
     alone = F.when(F.count("*") == 1, F.first("bits"))  # a sketch speaks for a group of one set
     spans = placed.groupBy("grp").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), alone.alias("bits"))
-    lists = postings.groupBy("grp").agg(F.collect_set("token").alias("tokens"))
     token = Window.partitionBy("token")
     mixed = postings.join(spans, "grp").withColumns({"least": F.min("lo").over(token), "most": F.max("hi").over(token)})
-    mixed = mixed.where("least < most").select("token", "grp", "n", "lo", "hi", "bits").join(lists, "grp")
-    x, y = mixed.alias("x"), mixed.select(*(F.col(c).alias(f"{c}2") for c in mixed.columns))
-    both = F.array_intersect("tokens", "tokens2")
-    rest = lambda n: F.ceil(F.col(n) * percent / 100) - 1  # shingles outside the prefix
-    meet = x.join(
-        y,
+    mixed = mixed.where("least < most").select("token", "place", "grp", "n", "lo", "hi", "bits")
+    # Of two similar sets the smaller shares one of even fewer first shingles with the other's prefix.
+    early = lambda place, n: F.col(place) <= F.col(n) - F.ceil(F.col(n) * 2 * percent / (100 + percent))
+    meet = mixed.join(
+        mixed.select(*(F.col(c).alias(f"{c}2") for c in mixed.columns)),
         (F.col("token") == F.col("token2")) & (F.col("grp") < F.col("grp2")) & (F.least("lo", "lo2") < F.greatest("hi", "hi2"))
         & (F.least("n", "n2") * 100 >= percent * F.greatest("n", "n2"))
-        & F.coalesce(_may_match("bits", "bits2", "n", "n2", percent), F.lit(True))
-        & (F.col("token") == F.array_min(both))  # each pair once
-        & ((F.size(both) + F.greatest(rest("n"), rest("n2"))) * (100 + percent) >= percent * (F.col("n") + F.col("n2"))),
-    ).select("grp", "grp2")
+        & F.when(F.col("n") >= F.col("n2"), early("place2", "n2")).otherwise(early("place", "n"))
+        & F.coalesce(_may_match("bits", "bits2", "n", "n2", percent), F.lit(True)),
+    ).select("grp", "grp2").distinct()
     meet = meet.union(spans.where("lo < hi").select("grp", "grp"))
     second = (
         meet.join(placed.select("grp", F.col("unit").alias("a"), "root"), "grp").join(placed.select(F.col("grp").alias("grp2"), F.col("unit").alias("b"), F.col("root").alias("root2")), "grp2").where("root <> root2").select("a", "b")
