@@ -7,7 +7,7 @@ number of zones and hours, not by the number of trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.timestamps import floor_hour, year_month_key
@@ -30,29 +30,17 @@ def hourly_demand(pickups: DataFrame) -> DataFrame:
 def fill_gaps(fact: DataFrame) -> DataFrame:
     """Dense hourly series: zero-count rows for missing hours of each zone.
 
-    Keeps rows with a zone and an hour inside the load month, then adds every
-    hour between each (month, zone)'s first and last hour. One shuffle groups
-    each series with its hour -> count map, which holds at most the hours of
-    one month; the grid is exploded from it, so the output stays partitioned
-    by (month, zone) and a following per-series window needs no new shuffle.
+    Keeps rows with a zone and an hour inside the load month, then adds the
+    hours between each row and the next of its (month, zone). The output stays
+    partitioned by (month, zone), so a following window needs no new shuffle.
     """
     inside = fact.where(
         F.col("zone_id").isNotNull()
         & F.col("ts_hour").isNotNull()
         & (year_month_key(F.col("ts_hour")) == F.col("month"))
     )
-    series = inside.groupBy("month", "zone_id").agg(
-        F.min("ts_hour").alias("_first"),
-        F.max("ts_hour").alias("_last"),
-        F.map_from_entries(F.collect_list(F.struct("ts_hour", "pickups"))).alias("_counts"),
-    )
-    grid = series.select(
-        "month",
-        "zone_id",
-        "_counts",
-        F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("ts_hour"),
-    )
-    return grid.select(
-        *KEY,
-        F.coalesce(F.try_element_at("_counts", F.col("ts_hour")), F.lit(0).cast("bigint")).alias("pickups"),
-    )
+    hour = F.expr("INTERVAL 1 HOUR")
+    following = F.lead("ts_hour").over(Window.partitionBy("month", "zone_id").orderBy("ts_hour"))
+    until = inside.withColumn("_last", F.coalesce(following - hour, "ts_hour"))
+    hours = until.select("month", "zone_id", "pickups", F.posexplode(F.sequence("ts_hour", "_last", hour)).alias("_after", "ts_hour"))
+    return hours.select(*KEY, F.when(F.col("_after") == 0, F.col("pickups")).otherwise(0).alias("pickups"))

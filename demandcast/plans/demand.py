@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.functions.months import dash_month, normalise_month
 from demandcast.operators.demand import fill_gaps as dense_series
 from demandcast.operators.demand import hourly_demand as count_hourly
 from demandcast.operators.features import (
@@ -40,14 +41,13 @@ SPLITS = (0.5, 0.6, 0.7, 0.8, 0.9)
 SEASONS = (1, 24, 168)
 
 
-def trip_pickups(spark: SparkSession, data_dir: str, table: str = "trips") -> DataFrame:
-    """``month, zone_id, pickup_ts`` of a raw trip table (columns found by alias)."""
-    return pickups_source(read_table(spark, data_dir, table))
-
-
-def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips per load month, pickup zone and wall-clock hour, repeats counted."""
-    return count_hourly(trip_pickups(spark, data_dir))
+def hourly_demand(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
+    """Trips per load month (all, or ``months``), pickup zone and wall-clock hour, repeats counted."""
+    trips = read_table(spark, data_dir, "trips")
+    if months is not None:
+        # Filtered by the stored column, so that the scan skips other months.
+        trips = trips.where(F.col("load_month").isin([form(m) for m in months for form in (normalise_month, dash_month)]))
+    return count_hourly(pickups_source(trips))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandcast.functions.months import normalise_month
 from demandcast.operators.features import (
     ROLLING,
     lag_features,
@@ -209,8 +208,7 @@ def results_dir(spark: SparkSession) -> str:
 
 
 def _gold(spark: SparkSession, data_dir: str, months: Sequence[str] | None) -> DataFrame:
-    gold = gold_lag_all_months(spark, data_dir)
-    return gold if months is None else gold.where(F.col("month").isin([normalise_month(m) for m in months]))
+    return lag_features(hourly_demand(spark, data_dir, months))
 
 
 def backtest_linear(
@@ -267,9 +265,7 @@ def compare_to_baseline(spark: SparkSession, data_dir: str, q: float = 0.8) -> D
 
 def _cross_month_rows(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None):
     """Model rows with history carried across months (each zone one series)."""
-    fact = hourly_demand(spark, data_dir)
-    if months is not None:
-        fact = fact.where(F.col("month").isin(list(months)))
+    fact = hourly_demand(spark, data_dir, months)
     gold = lag_features(fact, partition_by=("zone_id",), tie_break=("month",))
     features = present_features(gold)
     ensure_checkpoint_dir(spark)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from demandcast.operators.demand import hourly_demand
 from demandcast.operators.features import lag_features
+from demandcast.plans.demand import hourly_demand as monthly_demand
 from demandcast.sources.columns import pickups_source
 
 
@@ -27,3 +28,8 @@ def test_month_filter_reaches_the_scan(spark, data_root, capsys):
     raw = spark.read.parquet(str(data_root / "sf0.01" / "trips.parquet"))
     plan = _plan(raw.where("load_month = '2016-02'").select("PULocationID"), capsys)
     assert "PushedFilters: [IsNotNull(load_month), EqualTo(load_month,2016-02)]" in plan
+
+
+def test_asked_months_reach_the_scan(spark, data_root, capsys):
+    plan = _plan(monthly_demand(spark, str(data_root / "sf0.01"), ["2016_02"]), capsys)
+    assert "In(load_month, [2016-02,2016_02])" in plan
