@@ -12,6 +12,7 @@ shared checkpoint folder.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from demandcast.sources.layers import (
     FACT,
     GOLD,
     GOLD_LAG,
+    LEGACY_SILVER,
     QUARANTINE,
     SILVER,
     LayerStore,
@@ -52,6 +54,11 @@ def _store(spark: SparkSession, store_dir: str | None) -> LayerStore:
     return LayerStore(spark, store_dir or new_workspace(spark, "layers"))
 
 
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Rows of a month side by side, so that a small layer is written as few files."""
+    return rows.hint("rebalance", F.col("month"))
+
+
 def with_month(raw: DataFrame) -> DataFrame:
     """Raw rows, all columns unchanged, plus ``month`` = load month as ``YYYY_MM``."""
     return raw.withColumn("month", underscore_month(F.col("load_month")))
@@ -82,21 +89,21 @@ def build_fact(store: LayerStore, month: str) -> DataFrame:
     m = normalise_month(month)
     silver = scan_month(store, SILVER, m)
     fact = hourly_demand(pickups_source(silver, month=F.col("month")))
-    store.overwrite_months(fact, FACT)
+    store.overwrite_months(_by_month(fact), FACT)
     return store.read(FACT, [m]).select(*FACT_COLUMNS)
 
 
 def build_gold(store: LayerStore, month: str) -> DataFrame:
     """Calendar layer of one fact month; replaces that month of the gold layer."""
     m = normalise_month(month)
-    store.overwrite_months(with_calendar(scan_month(store, FACT, m)), GOLD)
+    store.overwrite_months(_by_month(with_calendar(scan_month(store, FACT, m))), GOLD)
     return store.read(GOLD, [m]).select(*GOLD_COLUMNS)
 
 
 def build_gold_lag(store: LayerStore, month: str) -> DataFrame:
     """Calendar, lag and rolling features of one fact month (history within the month)."""
     m = normalise_month(month)
-    store.overwrite_months(lag_features(scan_month(store, FACT, m)), GOLD_LAG)
+    store.overwrite_months(_by_month(lag_features(scan_month(store, FACT, m))), GOLD_LAG)
     return store.read(GOLD_LAG, [m]).select(*GOLD_LAG_COLUMNS)
 
 
@@ -152,25 +159,31 @@ def run_etl_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH
 
 
 def etl_all_months(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Fact, gold and gold_lag of every load month of both trip layouts in one job.
+    """Silver, fact, gold and gold_lag of every load month of both trip layouts in one job.
 
-    The older layout's text times are parsed and its zone widened to bigint.
-    Each layer is written partitioned by month; later layers read the
-    written fact, so the raw trips are scanned once.
+    The older layout's rows go to a silver layer of their own; for the fact,
+    its text times are parsed and its zone widened to bigint. Each layer is
+    written partitioned by month, and the next one reads it from there.
     """
     store = _store(spark, store_dir)
-    current = pickups_source(read_table(spark, data_dir, "trips"), zone_type="bigint")
-    legacy = pickups_source(read_table(spark, data_dir, "legacy_trips"), zone_type="bigint")
-    store.overwrite_months(hourly_demand(current.unionByName(legacy)), FACT)
+    pickups = []
+    for layer, raw in ((SILVER, _trips(spark, data_dir)), (LEGACY_SILVER, _legacy(spark, data_dir))):
+        ingest_all(store, raw, layer)
+        silver = store.read(layer)
+        if silver is not None:
+            pickups.append(pickups_source(silver, month=F.col("month"), zone_type="bigint"))
+    if not pickups:
+        raise FileNotFoundError(f"no trips under {data_dir}")
+    store.overwrite_months(_by_month(hourly_demand(reduce(DataFrame.unionByName, pickups))), FACT)
     fact = store.read(FACT).select(*FACT_COLUMNS)
-    store.overwrite_months(with_calendar(fact), GOLD)
-    store.overwrite_months(lag_features(fact), GOLD_LAG)
+    store.overwrite_months(_by_month(with_calendar(fact)), GOLD)
+    store.overwrite_months(_by_month(lag_features(fact)), GOLD_LAG)
     return store.read(GOLD_LAG).select(*GOLD_LAG_COLUMNS)
 
 
-def ingest_all(store: LayerStore, raw: DataFrame) -> None:
+def ingest_all(store: LayerStore, raw: DataFrame, layer: str = SILVER) -> None:
     """Copy every load month of the raw rows into silver unchanged, tagged with its month."""
-    store.overwrite_months(with_month(raw), SILVER)
+    store.overwrite_months(with_month(raw), layer)
 
 
 def ingest_new(store: LayerStore, raw: DataFrame, requested: Iterable[str]) -> list[str]:
@@ -262,7 +275,7 @@ def build_fact_legacy(spark: SparkSession, data_dir: str, store_dir: str | None
     store = _store(spark, store_dir)
     legacy = _legacy(spark, data_dir)
     # One type per layer: the fact holds wide zone ids, the result has the input's type.
-    months = store.overwrite_months(hourly_demand(pickups_source(legacy, zone_type="bigint")), FACT)
+    months = store.overwrite_months(_by_month(hourly_demand(pickups_source(legacy, zone_type="bigint"))), FACT)
     zone = legacy.schema[resolve_columns(legacy)[1]].dataType
     return store.read(FACT, months).select(*FACT_COLUMNS).withColumn("zone_id", F.col("zone_id").cast(zone))
 

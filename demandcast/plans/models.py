@@ -140,7 +140,7 @@ def forest_predictions(labelled: DataFrame, features: Sequence[str], **params) -
     return reduce(DataFrame.unionByName, parts), imp_df
 
 
-def _store_run(
+def store_run(
     store: ResultStore,
     predictions: DataFrame,
     model: str,
@@ -178,7 +178,7 @@ def run_linear_backtest(
     preds = linear_predictions(labelled, features)
     if store is None:
         return BacktestResult(preds.select(*PREDICTION_OUTPUT), _metrics_rows(preds, "lr", features))
-    p, m, rid = _store_run(store, preds, "lr", features, run_id, run_ts)
+    p, m, rid = store_run(store, preds, "lr", features, run_id, run_ts)
     return BacktestResult(p, m, run_id=rid)
 
 
@@ -195,7 +195,7 @@ def run_forest_backtest(
     preds, importances = forest_predictions(labelled, features, **params)
     if store is None:
         return BacktestResult(preds, _metrics_rows(preds, "rf", features), importances)
-    p, m, rid = _store_run(store, preds, "rf", features, run_id, run_ts, importances)
+    p, m, rid = store_run(store, preds, "rf", features, run_id, run_ts, importances)
     return BacktestResult(p, m, importances, rid)
 
 

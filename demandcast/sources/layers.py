@@ -23,10 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SILVER = "silver"
+LEGACY_SILVER = "legacy_silver"  # the older layout has columns of its own, so it is a layer of its own
 FACT = "fact"
 GOLD = "gold"
 GOLD_LAG = "gold_lag"
 QUARANTINE = "quarantine"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"  # where Spark writes the rows without a month
 
 
 class LayerStore:
@@ -59,7 +61,8 @@ class LayerStore:
         """Read the partitions of ``version`` from now on."""
         written = self._load(f"{self.path(layer)}/version={version}")
         parts = [] if written is None else written.select(*partition_by).distinct().collect()
-        rows = [(p[0], "/".join(f"{c}={v}" for c, v in zip(partition_by, p, strict=True)), version, False) for p in parts]
+        folder = lambda c, v: f"{c}={NULL_FOLDER if v is None else v}"
+        rows = [(p[0], "/".join(map(folder, partition_by, p)), version, False) for p in parts]
         rows += [(m, f"month={m}", version, True) for m in sorted(set(also) - {p[0] for p in parts})]
         if rows:
             records = self.spark.createDataFrame(rows, "month string, part string, version string, empty boolean")
