@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.words import find_words, slices
+from demandcast.session import stored
 from demandcast.sources.tables import read_table
 
 SAMPLE = 3_000  # documents of each language that are learnt from, about
@@ -55,7 +56,8 @@ def learn(labelled: DataFrame) -> Profiles:
     the text; all of them where a language has fewer.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = rows.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("docs"))
+    # Written first, so that Spark knows how small the table is and leaves the texts where they are.
+    sizes = stored(rows.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("docs")).coalesce(1), "languages")
     chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("docs") < SAMPLE * 1_000_000
     rows = rows.join(sizes, F.col("lang") == F.col("of")).where(chosen).select("text", "lang")
 
