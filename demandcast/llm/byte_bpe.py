@@ -2,8 +2,10 @@
 
 Long texts are cut into overlapping chunks that are split into pre-tokens in
 parallel. Two neighbouring chunks agree again from the first pre-token boundary
-that both find in their overlap; the text is cut there, and the pieces are
-encoded in parallel and joined. The result is that of encoding the whole text.
+that both find in their overlap after a character that isn't white space (how a
+run of white space is split depends on what follows it); the text is cut there,
+and the pieces are encoded in parallel and joined. The result is that of
+encoding the whole text.
 """
 
 from __future__ import annotations
@@ -57,12 +59,17 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _find_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Boundaries in the two overlaps of each chunk, both counted from where the overlap begins."""
+    """Boundaries in the two overlaps of each chunk, both counted from where the overlap begins.
+
+    Those at the end leave out boundaries after white space, where no text may be cut.
+    """
     for batch in batches:
-        found = [_edges(x) for x in batch.column("chunk").to_pylist()]
+        texts = batch.column("chunk").to_pylist()
+        found = [_edges(x) for x in texts]
         head = [x[x < OVERLAP] for x in found]
         # The last two pre-tokens may go on beyond the chunk, or end elsewhere for what follows.
-        tail = [(x := e[:-2])[x >= CHUNK] - CHUNK for e in found]
+        tail = [(x := e[:-2])[x >= CHUNK] for e in found]
+        tail = [np.array([i - CHUNK for i in e.tolist() if not x[i - 1].isspace()], np.int64) for x, e in zip(texts, tail, strict=True)]
         lists = [pa.array([y.tolist() for y in x], pa.list_(pa.int64())) for x in (head, tail)]
         yield pa.RecordBatch.from_arrays([*batch.columns, *lists], ["name", "no", "chunk", "head", "tail"])
 

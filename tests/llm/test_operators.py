@@ -54,6 +54,14 @@ def test_encoding_equals_the_library_across_chunks(spark):
         assert bytes(r.decoded).decode() == (texts[r.doc_id] or "")
 
 
+def test_a_blank_line_before_a_chunk_is_encoded_as_in_the_whole_text(spark):
+    texts = ["word " * 9_999 + "end" + gap + "foo bar " * 9_000 for gap in ("\n\n", " \n", "\n\n\n\n")]
+    assert texts[0][byte_bpe.CHUNK - 2 : byte_bpe.CHUNK + 3] == "\n\nfoo"
+    own = byte_bpe._encoding(byte_bpe.read_ranks())
+    for r in byte_bpe.encode(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect():
+        assert np.frombuffer(bytes(r.ids), "<u4").tolist() == own.encode_ordinary(texts[r.doc_id])
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
