@@ -2,7 +2,8 @@
 
 Every language has log frequencies of its commonest words. A word that no
 language knows is scored by its runs of four letters, if any is known, else by
-those of three, two, or single letters.
+those of three, two, or single letters. Whole words are read, as in scripts
+without spaces a paragraph is one word.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from demandcast.sources.tables import read_table
 SAMPLE = 3_000  # documents of each language that are learnt from, about
 WORDS = 30_000  # words of each language
 LONGEST = 4  # letters of the longest runs
+PIECE = 10_000  # letters of a word that are scored at a time
 EVIDENCE = 20  # words that count fully towards a probability; more add no certainty
 UNKNOWN = "und"
 
@@ -39,9 +41,14 @@ class Profiles:
         """Scores of a word that no language knows."""
         word = f" {word} "
         for n in range(min(LONGEST, len(word)), 0, -1):
-            at = [r for i in range(len(word) - n + 1) if (r := self.runs.get(word[i : i + n])) is not None]
-            if at:
-                return self.run_scores[at].mean(axis=0)
+            total, known = np.zeros(len(self.languages)), 0
+            for start in range(0, len(word) - n + 1, PIECE):
+                places = range(start, min(start + PIECE, len(word) - n + 1))
+                at = [r for i in places if (r := self.runs.get(word[i : i + n])) is not None]
+                total += self.run_scores[at].sum(axis=0)
+                known += len(at)
+            if known:
+                return total / known
         return np.zeros(len(self.languages))
 
 
@@ -81,7 +88,7 @@ def learn(labelled: DataFrame) -> Profiles:
     np.add.at(counts, (at, top.lang.map(column).to_numpy(int)), top.n.to_numpy(float))
     seen: list[Counter] = [Counter() for _ in languages]
     for lang, word in zip(top.lang, top.word, strict=True):
-        word = f" {word[:40]} "
+        word = f" {word} "
         seen[column[lang]].update(word[i : i + n] for n in range(1, LONGEST + 1) for i in range(len(word) - n + 1))
     runs = {run: i for i, run in enumerate(sorted(set().union(*seen)))} if seen else {}
     run_counts = np.array([[c[run] for c in seen] for run in runs], float).reshape(len(runs), len(languages))
@@ -108,7 +115,7 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
             unseen = np.flatnonzero(~hit)
             _, first, back = np.unique(words.hash[unseen], return_index=True, return_inverse=True)
             if len(first):
-                spelled = [words.spelled(i)[:200].decode("utf-8", "ignore") for i in unseen[first].tolist()]
+                spelled = [words.spelled(i).decode("utf-8", "ignore") for i in unseen[first].tolist()]
                 scores[unseen] = np.array([known.spelled(w) for w in spelled])[back]
             n = words.counts
             total = np.stack([np.bincount(words.text, s, len(n)) for s in scores.T], axis=1) * np.minimum(1, EVIDENCE / np.maximum(n, 1))[:, None]

@@ -108,6 +108,16 @@ def test_languages_of_unseen_texts(spark):
     assert found == {0: "aa", 1: "bb", 2: "bb", 3: "und", 4: "und"}
 
 
+def test_languages_without_spaces_are_told_by_the_whole_text(spark):
+    rng = random.Random(9)
+    make = lambda letters: "零" * 250 + "".join(rng.choices(letters, k=400))  # both kinds begin alike
+    kinds = {"aa": "山川田中人口", "bb": "가나다라마바"}
+    profiles = language_id.learn(spark.createDataFrame([(make(p), k) for k, p in kinds.items() for _ in range(20)], "text string, lang string"))
+    new = [(i, make(kinds["aa" if i % 2 else "bb"])) for i in range(10)]
+    found = {r.doc_id: r.lang_pred for r in language_id.identify(spark.createDataFrame(new, DOCS), profiles).collect()}
+    assert found == {i: "aa" if i % 2 else "bb" for i in range(10)}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(8)
     rows = [(i, s, rng.randint(1, 100)) for s, n in (("a", 900), ("b", 600), (None, 20), ("d", 400)) for i in range(n)]
