@@ -32,7 +32,9 @@ TEMPLATES = {
     "MPL-2.0": "This work is subject to the terms of the Mozilla Public License, version 2.0.",
 }
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
-TELLING = 0.05  # a word held by at most this share of documents can start a passage
+# Words of notices that ordinary texts are full of; any other word of a template can start a passage.
+ORDINARY = "a by code general is of public source terms the this to under use version work 2. 2.0. 3. 4.0."
+LEAST = 0.5  # weight of the commonest words
 GAP = 2  # other words that a passage may have between two words of templates
 LIKE = 0.8  # least cosine
 
@@ -72,9 +74,9 @@ def find_notices(files: DataFrame, templates: dict[str, str] = TEMPLATES) -> Dat
         yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.array([seen.tobytes()], pa.binary())], ["part", "data"])
 
     seen = summed(files.select("text").mapInArrow(holders, "part int, data binary"), np.float64).get(0, np.zeros(len(names) + 1))
-    rarity = np.log((seen[-1] + 1) / (seen[:-1] + 1)) + 1e-3
-    other = np.log(seen[-1] + 1) + 1e-3  # of a word that no template has
-    telling = seen[:-1] <= max(TELLING * seen[-1], 1)
+    rarity = np.maximum(np.log((seen[-1] + 1) / (seen[:-1] + 1)), LEAST)
+    other = max(np.log(seen[-1] + 1), LEAST)  # of a word that no template has
+    telling = ~np.isin(names, find_words(pa.array([ORDINARY])).hash)
     vectors = counts * rarity
     vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     labels = list(templates)

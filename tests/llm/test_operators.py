@@ -148,6 +148,13 @@ def test_licences_are_found_and_inherited(spark):
     assert found["z.py"] == found[None] == found["other/3.txt"] == (None, None)
 
 
+def test_a_notice_that_many_files_carry_is_found_in_all(spark):
+    notices = {"MIT": "Released under the MIT License.", "GPL-3.0": "This work is licensed under the GNU General Public License, version 3."}
+    rows = [(f"{k}/{i}", f"some code {i}\n{notice}\nmore code") for k, notice in notices.items() for i in range(20)] + [(f"none/{i}", "this code is of general use") for i in range(20)]
+    found = licenses.find_notices(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert len(found) == 60 and all(r.licence == (k if (k := r.path.split("/")[0]) in notices else None) for r in found)
+
+
 @pytest.mark.parametrize("run", [
     lambda s: near_vectors(s.createDataFrame([], "vec_id long, embedding array<float>, label int")),
     lambda s: top_k.top_k(s.createDataFrame([], "vec_id long, embedding array<float>")),
