@@ -2,6 +2,8 @@
 
 Passages around the telling words of licence notices are compared with
 templates as sparse vectors weighted by how rare each word is in the corpus.
+File headers and full licence texts are compared in the same way, wherever some
+of their phrases line up with a text; identifier lines name a licence exactly.
 A file without a notice of its own inherits the licence of the nearest folder
 above it that holds a licence file.
 """
@@ -9,6 +11,7 @@ above it that holds a licence file.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.llm.arrays import summed
-from demandcast.llm.words import find_words, slices
+from demandcast.llm.words import Words, find_words, mix, slices, text_bytes
 
 # Customary notices of common licences, by SPDX identifier.
 TEMPLATES = {
@@ -34,7 +37,29 @@ TEMPLATES = {
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 # Words of notices that ordinary texts are full of; any other word of a template can start a passage.
 ORDINARY = "a by code general is of public source terms the this to under use version work 2. 2.0. 3. 4.0."
+_GNU = "is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation"
+_LATER = _GNU + ", either version {} of the License, or (at your option) any later version."
+_CREATIVE = (
+    "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this "
+    "Creative Commons {} 4.0 International Public License"
+)
+# Customary file headers and openings; the full texts are in ``licence_texts``.
+HEADERS = [
+    ("AGPL-3.0", _LATER.format("Affero General Public", 3)),
+    ("CC-BY-4.0", _CREATIVE.format("Attribution")),
+    ("CC-BY-NC-4.0", _CREATIVE.format("Attribution-NonCommercial")),
+    ("CC-BY-SA-4.0", _CREATIVE.format("Attribution-ShareAlike")),
+    ("GPL-2.0", _LATER.format("General Public", 2)),
+    ("GPL-2.0", _GNU.format("General Public").replace("License as", "License version 2 as")),
+    ("GPL-3.0", _LATER.format("General Public", 3)),
+    ("LGPL-2.1", _LATER.format("Lesser General Public", 2.1)),
+    ("LGPL-3.0", _LATER.format("Lesser General Public", 3)),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file"),
+]
+IDENTIFIER = "spdx-license-identifier:"
 LEAST = 0.5  # weight of the commonest words
+PHRASE = 4  # words of the phrases that place a long template in a text
+ALIGNED = 0.02  # share of a long template's phrases that must line up before it is compared
 GAP = 2  # other words that a passage may have between two words of templates
 LIKE = 0.8  # least cosine
 
@@ -54,6 +79,89 @@ def _places(names: np.ndarray, found: np.ndarray) -> np.ndarray:
     return np.where(names[at] == found, at, -1)
 
 
+def _plain(column: pa.Array) -> pa.Array:
+    """Texts with spaces for ASCII punctuation, so that comment marks and line ends don't matter."""
+    raw, offsets = text_bytes(column)
+    return pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(offsets.astype(np.int64).tobytes()), pa.py_buffer(_LETTERS[raw].tobytes()))
+
+
+_LETTERS = np.arange(256, dtype=np.uint8)
+_LETTERS[[i for i in range(128) if not chr(i).isalnum()]] = 32
+
+
+def _phrases(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Where phrases of ``PHRASE`` words begin, and their hashes."""
+    n = max(0, len(words.hash) - PHRASE + 1)
+    total = np.zeros(n, np.uint64)
+    for k in range(PHRASE):
+        total = mix(total + words.hash[k : k + n])
+    at = np.flatnonzero(words.text[:n] == words.text[len(words.text) - n :])
+    return at, total[at]
+
+
+class LongTemplates:
+    """Headers and full licence texts, found by phrases that they share with a text."""
+
+    def __init__(self, texts: list[tuple[str, str]]):
+        self.labels = [label for label, _ in texts]
+        words = find_words(_plain(pa.array([text for _, text in texts], pa.string())))
+        self.names, at = np.unique(words.hash, return_inverse=True)
+        self.sizes = words.counts
+        self.counts = np.zeros((len(texts), len(self.names)))
+        np.add.at(self.counts, (words.text, at), 1)
+        place, phrase = _phrases(words)
+        order = np.argsort(phrase, kind="stable")
+        self.phrases, self.first, self.times = np.unique(phrase[order], return_index=True, return_counts=True)
+        self.template = words.text[place][order]
+        self.offset = (place - (np.cumsum(self.sizes) - self.sizes)[words.text[place]])[order]
+
+    def compare(self, column: pa.Array, rarity: np.ndarray) -> Iterator[tuple[int, float, str]]:
+        """``(text, cosine, licence)`` of every place where a template lines up."""
+        words = find_words(_plain(column))
+        at, phrase = _phrases(words)
+        row = np.minimum(np.searchsorted(self.phrases, phrase), len(self.phrases) - 1)
+        hit = self.phrases[row] == phrase
+        at, row = at[hit], row[hit]
+        if not len(at):
+            return
+        times = self.times[row]
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        entry = np.repeat(self.first[row], times) + nth
+        at, template = np.repeat(at, times), self.template[entry]
+        begin = at - self.offset[entry]
+        # Names and small edits shift what follows them: starts that are close together are one place.
+        near = np.floor_divide(begin, np.maximum(1, self.sizes[template] // 20))
+        order = np.lexsort((begin, near, template, words.text[at]))
+        at, template, begin, near = at[order], template[order], begin[order], near[order]
+        text = words.text[at]
+        new = np.flatnonzero(np.append(True, (np.diff(text) != 0) | (np.diff(template) != 0) | (np.diff(near) != 0)))
+        votes = np.diff(np.append(new, len(at)))
+        new = new[votes >= ALIGNED * self.sizes[template[new]]]
+        ends = np.cumsum(words.counts)
+        vectors = self.counts * rarity
+        norms = np.linalg.norm(vectors, axis=1)
+        for t, k, start in zip(text[new].tolist(), template[new].tolist(), begin[new].tolist(), strict=True):
+            lo, hi = max(start, ends[t - 1] if t else 0), min(start + self.sizes[k], ends[t])
+            places = _places(self.names, words.hash[lo:hi])
+            window = np.bincount(places[places >= 0], minlength=len(self.names)) * rarity
+            yield t, float(vectors[k] @ window / (norms[k] * max(np.linalg.norm(window), 1e-9))), self.labels[k]
+
+
+def long_templates() -> LongTemplates:
+    """``HEADERS`` and the full texts, in order of their licences."""
+    files = (Path(__file__).parent / "licence_texts").glob("*.txt")
+    return LongTemplates(sorted([*HEADERS, *((x.stem, x.read_text("utf-8")) for x in files)]))
+
+
+def _identified(words: Words) -> Iterator[tuple[int, str]]:
+    """``(text, identifier)`` of identifier lines, in lower case and without what follows a version."""
+    mark = find_words(pa.array([IDENTIFIER])).hash[0]
+    for i in np.flatnonzero(words.hash[:-1] == mark).tolist():
+        if words.text[i] == words.text[i + 1]:
+            name = words.spelled(i + 1).decode("utf-8", "replace").strip("()\"'*/<>-,;")
+            yield int(words.text[i]), name.removesuffix("+").removesuffix("-only").removesuffix("-or-later")
+
+
 def find_notices(files: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
     """``path, licence, likeness`` for every row of ``files`` (``path``, ``text``): its best notice, or nulls.
 
@@ -62,19 +170,24 @@ def find_notices(files: DataFrame, templates: dict[str, str] = TEMPLATES) -> Dat
     """
     templates = dict(sorted(templates.items()))
     names, counts = _vocabulary(templates)
+    long = long_templates()
+    known = {x.lower(): x for x in [*templates, *long.labels]}
+    n_all = len(names) + len(long.names)
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(names) + 1)
+        seen = np.zeros(n_all + 1)
         for batch in slices(batches, "text"):
-            words = find_words(batch.column("text"))
-            at = _places(names, words.hash)
-            pairs = np.unique(words.text[at >= 0] * len(names) + at[at >= 0])
-            seen[:-1] += np.bincount(pairs % len(names), minlength=len(names))
+            column = batch.column("text")
+            for own, texts, part in ((names, column, seen[: len(names)]), (long.names, _plain(column), seen[len(names) : -1])):
+                words = find_words(texts)
+                at = _places(own, words.hash)
+                pairs = np.unique(words.text[at >= 0] * len(own) + at[at >= 0])
+                part += np.bincount(pairs % len(own), minlength=len(own))
             seen[-1] += batch.num_rows
         yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.array([seen.tobytes()], pa.binary())], ["part", "data"])
 
-    seen = summed(files.select("text").mapInArrow(holders, "part int, data binary"), np.float64).get(0, np.zeros(len(names) + 1))
-    rarity = np.maximum(np.log((seen[-1] + 1) / (seen[:-1] + 1)), LEAST)
+    seen = summed(files.select("text").mapInArrow(holders, "part int, data binary"), np.float64).get(0, np.zeros(n_all + 1))
+    rarity, long_rarity = np.split(np.maximum(np.log((seen[-1] + 1) / (seen[:-1] + 1)), LEAST), [len(names)])
     other = max(np.log(seen[-1] + 1), LEAST)  # of a word that no template has
     telling = ~np.isin(names, find_words(pa.array([ORDINARY])).hash)
     vectors = counts * rarity
@@ -87,7 +200,7 @@ def find_notices(files: DataFrame, templates: dict[str, str] = TEMPLATES) -> Dat
             at = _places(names, words.hash)
             hits = np.flatnonzero(at >= 0)
             best = np.zeros(batch.num_rows)
-            which = np.full(batch.num_rows, -1)
+            which = np.full(batch.num_rows, None, object)
             cut = (np.diff(hits) > GAP + 1) | (np.diff(words.text[hits]) > 0)
             starts = np.append(0, np.flatnonzero(cut) + 1) if len(hits) else np.zeros(0, int)
 
@@ -107,10 +220,17 @@ def find_notices(files: DataFrame, templates: dict[str, str] = TEMPLATES) -> Dat
                 text = words.text[mine[0]]
                 like, k = max(likeness(mine[i:j]) for i in range(max(0, told[0] - 4), told[0] + 1) for j in range(told[-1] + 1, min(len(mine), told[-1] + 4) + 1))
                 if like > best[text]:
-                    best[text], which[text] = like, -k
+                    best[text], which[text] = like, labels[-k]
+            for text, like, label in long.compare(batch.column("text"), long_rarity):
+                if like > best[text]:
+                    best[text], which[text] = like, label
+            for text, name in _identified(words):
+                if name in known and best[text] < 2:  # the first line counts, before any likeness
+                    best[text], which[text] = 2, known[name]
+            best = np.minimum(best, 1)
             found = best >= LIKE
             yield pa.RecordBatch.from_arrays(
-                [batch.column("path"), pa.array([labels[k] if f else None for k, f in zip(which, found, strict=True)], pa.string()), pa.array(best, mask=~found)],
+                [batch.column("path"), pa.array([x if f else None for x, f in zip(which, found, strict=True)], pa.string()), pa.array(best, mask=~found)],
                 ["path", "licence", "likeness"],
             )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -155,6 +156,21 @@ def test_a_notice_that_many_files_carry_is_found_in_all(spark):
     assert len(found) == 60 and all(r.licence == (k if (k := r.path.split("/")[0]) in notices else None) for r in found)
 
 
+def test_full_texts_headers_and_identifiers_are_found(spark):
+    texts = {x.stem: x.read_text() for x in (Path(licenses.__file__).parent / "licence_texts").glob("*.txt")}
+    rows = [(f"{k}/LICENSE", f"Copyright (c) 2020 Some Holder\n\n{x}") for k, x in texts.items()] + [("MIT/a/b.py", "code")]
+    header = """# Tool is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+import os"""
+    rows += [("GPL-3.0/x.py", header.format(3)), ("GPL-2.0/x.py", header.format(2)), ("AGPL-3.0/x.py", header.format(3).replace("GNU", "GNU Affero"))]
+    rows += [("Apache-2.0/y.c", "// SPDX-License-Identifier: Apache-2.0\nint x;"), ("GPL-2.0/y.c", "/* SPDX-License-Identifier: GPL-2.0-or-later */"), ("none/y.c", "// SPDX-License-Identifier: Other-1.0")]
+    rows += [(f"none/{i}", "the terms of use of a copy of the software are in the work") for i in range(20)]
+    found = {r.path: r.licence for r in licenses.file_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {path: None if path.startswith("none") else path.split("/")[0] for path, _ in rows}
+
+
 @pytest.mark.parametrize("run", [
     lambda s: near_vectors(s.createDataFrame([], "vec_id long, embedding array<float>, label int")),
     lambda s: top_k.top_k(s.createDataFrame([], "vec_id long, embedding array<float>")),
