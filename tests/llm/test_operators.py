@@ -87,6 +87,18 @@ def test_exact_formats_equal_the_plain_patterns(spark):
         assert [tuple(s) for s in r.base] == want == [tuple(s) for s in r.spans]
 
 
+def test_common_loose_forms_are_found_too(spark):
+    # Invented addresses and numbers; loose forms are commoner than exact ones.
+    rng = random.Random(10)
+    n = lambda k: "".join(rng.choices("23456789", k=k))
+    loose = lambda: f"call ({n(3)}) {n(3)}-{n(4)} or ask sam{n(2)} [at] site.org now"
+    texts = [loose() for _ in range(300)] + [f"call +1 ({n(3)}) {n(3)}-{n(4)} or ask kim{n(2)}@site.org now" for _ in range(100)]
+    texts += [f"order {n(10)} of 2024-05-{n(2)} costs {n(5)}.{n(4)} or {n(4)} {n(4)}" for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    found = {r.doc_id: [s.kind for s in r.spans] for r in personal_data.find_spans(docs, personal_data.learn(docs)).collect()}
+    assert all(found[i] == (["email", "phone"] if i < 400 else []) for i in range(700))
+
+
 def test_toxic_passages_are_found_in_unseen_texts(spark):
     rng = random.Random(6)
     calm, rude = [f"w{i}" for i in range(300)], ["blah", "meh", "ugh"]  # stand-ins for insults
