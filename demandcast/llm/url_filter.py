@@ -26,11 +26,11 @@ LIMIT = 2  # an address whose distinct terms weigh this much is blocked
 
 # Terms of adult, gambling, pill-selling and link-spam addresses.
 STRICT_TERMS = """
-    porn porno pornos xxx xvideos hentai milf camgirl camgirls sexcam sexcams blowjob bdsm nsfw
+    porn porno pornos xxx x-rated adult-x xvideos hentai milf camgirl camgirls sexcam sexcams blowjob bdsm nsfw
     casino casinos sportsbook sportsbooks jackpots viagra cialis levitra linkfarm spamdexing warez keygen
 """.split()
 SOFT_TERMS = """
-    adult adults sex sexy nude nudes naked erotic erotica fetish escort escorts cam cams webcam x
+    adult adults sex sexy nude nudes naked erotic erotica fetish escort escorts cam cams webcam
     bet bets betting poker slots slot bingo roulette gamble gambling lottery jackpot win bonus free
     cheap discount pill pills pharmacy drugs tramadol loan loans payday replica
     ads adserver banner banners popup popups track tracker tracking click clicks spam farm torrent crack cracked
