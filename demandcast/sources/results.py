@@ -17,11 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from demandcast.sources.columns import require_columns
 
 FILE_FORMATS = ("parquet", "orc", "json", "avro")
-METRICS_COLUMNS = ["run_id", "run_ts", "month", "split_q", "rmse", "model", "used_rolling"]
-PREDICTION_COLUMNS = [
-    "run_id", "run_ts", "zone_id", "ts_hour", "y", "y_hat", "month", "split_q", "model",
-]
-IMPORTANCE_COLUMNS = ["run_id", "run_ts", "month", "position", "feature", "importance"]
+# The tables' schemas. Reads state them, so that a run named "007" isn't taken for a number.
+METRICS = "run_id string, run_ts timestamp, month string, split_q double, rmse double, model string, used_rolling boolean"
+PREDICTIONS = (
+    "run_id string, run_ts timestamp, zone_id bigint, ts_hour timestamp_ntz, y double, y_hat double, month string, split_q double, model string"
+)
+IMPORTANCES = "run_id string, run_ts timestamp, month string, position int, feature string, importance double"
+FORECASTS = "run_id string, run_ts timestamp, zone_id bigint, ts_hour timestamp_ntz, y_hat double, model string"
+
+
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+METRICS_COLUMNS, PREDICTION_COLUMNS, IMPORTANCE_COLUMNS, FORECAST_COLUMNS = map(_names, (METRICS, PREDICTIONS, IMPORTANCES, FORECASTS))
 
 
 class ResultStore:
@@ -45,14 +54,14 @@ class ResultStore:
             .save(f"{self.root}/{name}")
         )
 
-    def _read(self, name: str, columns: list[str]) -> DataFrame | None:
+    def _read(self, name: str, schema: str) -> DataFrame | None:
         try:
-            df = self.spark.read.format(self.fmt).options(**self.options).load(f"{self.root}/{name}")
+            df = self.spark.read.format(self.fmt).options(**self.options).schema(schema).load(f"{self.root}/{name}")
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
-        return df.select(*columns)
+        return df.select(*_names(schema))
 
     def append_predictions(self, predictions: DataFrame) -> None:
         """Add a run's test predictions (columns as ``PREDICTION_COLUMNS``)."""
@@ -69,11 +78,19 @@ class ResultStore:
         require_columns(importances, IMPORTANCE_COLUMNS, "importances")
         self._write(importances.select(*IMPORTANCE_COLUMNS), "importances", ["month", "run_id"])
 
+    def append_forecasts(self, forecasts: DataFrame) -> None:
+        """Add a run's forecasts of hours that have no counts yet (columns as ``FORECAST_COLUMNS``)."""
+        require_columns(forecasts, FORECAST_COLUMNS, "forecasts")
+        self._write(forecasts.select(*FORECAST_COLUMNS), "forecasts", ["model", "run_id"])
+
+    def forecasts(self) -> DataFrame | None:
+        return self._read("forecasts", FORECASTS)
+
     def importances(self) -> DataFrame | None:
-        return self._read("importances", IMPORTANCE_COLUMNS)
+        return self._read("importances", IMPORTANCES)
 
     def predictions(self) -> DataFrame | None:
-        return self._read("predictions", PREDICTION_COLUMNS)
+        return self._read("predictions", PREDICTIONS)
 
     def metrics(self) -> DataFrame | None:
-        return self._read("metrics", METRICS_COLUMNS)
+        return self._read("metrics", METRICS)

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from demandcast.operators import runs
 from demandcast.plans import models, month_run, report
 from demandcast.sources.layers import SILVER, LayerStore
 from demandcast.sources.results import ResultStore
@@ -66,3 +67,33 @@ def test_a_stop_before_the_switch_leaves_the_old_month(spark, tmp_path):
     assert sorted(r.x for r in store.read(SILVER).collect()) == [1, 2]
     store.switch(SILVER, ("month",), "99")
     assert sorted(r.x for r in store.read(SILVER).collect()) == [9, 9]
+
+
+def test_a_run_over_two_months_is_scored_per_month_and_zone(spark):
+    hour = dt.datetime(2016, 2, 1)
+    rows = [("r", "lr", m, 0.8, z, hour + dt.timedelta(hours=h), 5.0, 5.0 + e) for m, e in (("2016_01", 1.0), ("2016_02", 3.0)) for z in (7, None) for h in range(2)]
+    schema = "run_id string, model string, month string, split_q double, zone_id bigint, ts_hour timestamp_ntz, y double, y_hat double"
+    found = runs.rmse_by_run(spark.createDataFrame(rows + rows[:1], schema)).collect()
+    got = sorted(((r.month, r.level, r.zone_id or 0, r.n, r.rmse) for r in found))
+    assert got == [
+        ("2016_01", "run", 0, 4, 1.0), ("2016_01", "zone", 0, 2, 1.0), ("2016_01", "zone", 7, 2, 1.0),
+        ("2016_02", "run", 0, 4, 3.0), ("2016_02", "zone", 0, 2, 3.0), ("2016_02", "zone", 7, 2, 3.0),
+    ]
+
+
+def test_loading_predictions_of_a_month_with_rows(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    rows = report.load_predictions(spark, folder, "2016-02", 237, "lr").collect()
+    stored = spark.read.parquet(f"{folder}/forecast_predictions.parquet")
+    want = stored.where("month = '2016_02' and zone_id = 237 and model = 'lr'")
+    assert len(rows) == want.count() > 0
+    assert [r.ts_hour for r in rows] == sorted(r.ts_hour for r in rows)
+    assert sorted((r.ts_hour, r.y_true, r.y_pred) for r in rows) == sorted(map(tuple, want.select("ts_hour", "y", "y_hat").collect()))
+
+
+def test_the_leaderboard_rounds_halves_to_the_even_digit(spark, tmp_path):
+    rows = [(f"r{i}", i, "2016_02", 0.8, rmse, model, True) for i, (rmse, model) in enumerate([(0.125, "a"), (0.375, "b"), (2.5, "c")])]
+    metrics = spark.createDataFrame(rows, "run_id string, at int, month string, split_q double, rmse double, model string, used_rolling boolean")
+    store = ResultStore(spark, str(tmp_path))
+    store.append_metrics(metrics.withColumn("run_ts", F.timestamp_seconds("at")))
+    assert {r.model: r.rmse for r in report.leaderboard(spark, store, "2016-02").collect()} == {"a": 0.12, "b": 0.38, "c": 2.5}
