@@ -7,7 +7,9 @@ number of zones and hours, not by the number of trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.timestamps import floor_hour, year_month_key
@@ -27,20 +29,38 @@ def hourly_demand(pickups: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("pickups"))
 
 
+def fill_hours(counts: DataFrame, series: Sequence[str], until: Column | None = None) -> DataFrame:
+    """Add the hours missing between a series' rows, and those after its last row up to ``until``, with a count of 0.
+
+    Each row brings the hours up to the next row of its series. The output stays
+    partitioned by ``series``, so a following window needs no new shuffle.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+    following = F.lead("ts_hour").over(Window.partitionBy(*series).orderBy("ts_hour"))
+    spans = counts.withColumn("_last", F.coalesce(following - hour, until if until is not None else F.col("ts_hour")))
+    hours = spans.select(*series, "pickups", F.posexplode(F.sequence("ts_hour", "_last", hour)).alias("_after", "ts_hour"))
+    return hours.select(*series, "ts_hour", F.when(F.col("_after") == 0, F.col("pickups")).otherwise(0).alias("pickups"))
+
+
 def fill_gaps(fact: DataFrame) -> DataFrame:
     """Dense hourly series: zero-count rows for missing hours of each zone.
 
     Keeps rows with a zone and an hour inside the load month, then adds the
-    hours between each row and the next of its (month, zone). The output stays
-    partitioned by (month, zone), so a following window needs no new shuffle.
+    hours between each row and the next of its (month, zone).
     """
     inside = fact.where(
         F.col("zone_id").isNotNull()
         & F.col("ts_hour").isNotNull()
         & (year_month_key(F.col("ts_hour")) == F.col("month"))
     )
-    hour = F.expr("INTERVAL 1 HOUR")
-    following = F.lead("ts_hour").over(Window.partitionBy("month", "zone_id").orderBy("ts_hour"))
-    until = inside.withColumn("_last", F.coalesce(following - hour, "ts_hour"))
-    hours = until.select("month", "zone_id", "pickups", F.posexplode(F.sequence("ts_hour", "_last", hour)).alias("_after", "ts_hour"))
-    return hours.select(*KEY, F.when(F.col("_after") == 0, F.col("pickups")).otherwise(0).alias("pickups"))
+    return fill_hours(inside, ("month", "zone_id"))
+
+
+def demand_across_files(fact: DataFrame) -> DataFrame:
+    """``zone_id, ts_hour, pickups`` of the loaded months, whichever file a trip came in.
+
+    Rows without a zone and pickups outside all loaded months are left out.
+    """
+    loaded = fact.select(F.col("month").alias("_loaded")).distinct()
+    inside = fact.where(F.col("zone_id").isNotNull()).join(loaded, year_month_key(F.col("ts_hour")) == F.col("_loaded"), "left_semi")
+    return inside.groupBy("zone_id", "ts_hour").agg(F.sum("pickups").alias("pickups"))
