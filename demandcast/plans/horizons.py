@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.timestamps import hour_index
-from demandcast.operators.demand import demand_across_files, fill_hours
+from demandcast.operators.demand import demand_across_files, fill_hours, loaded_span
 from demandcast.operators.features import FEATURES, lag_features, model_rows
 from demandcast.operators.forecasters import fit_linear
 from demandcast.operators.recursion import HISTORY, horizon_errors, week_ahead
@@ -56,9 +56,7 @@ def next_week(counts: DataFrame, end: dt.datetime) -> DataFrame:
 def forecast_next_week(spark: SparkSession, data_dir: str, store_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Hourly forecasts of every zone for the week after the last loaded month, stored as a run of their own."""
     fact = stored(demand.hourly_demand(spark, data_dir), "panel")
-    month = fact.agg(F.max("month")).first()[0]
-    year, number = (int(x) for x in (month or "1970_01").split("_"))
-    end = dt.datetime(year + number // 12, number % 12 + 1, 1) - dt.timedelta(hours=1)
+    _, end = loaded_span(fact) or (None, dt.datetime(1970, 1, 1))
     run_id, store = run_id or str(uuid.uuid4()), ResultStore(spark, store_dir or results_dir(spark))
     tag = {"run_id": F.lit(run_id), "run_ts": F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp"), "model": F.lit("lr")}
     store.append_forecasts(next_week(demand_across_files(fact), end).withColumns(tag))
