@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from demandcast.functions.months import normalise_month
 from demandcast.operators.features import (
     ROLLING,
     lag_features,
@@ -40,9 +41,10 @@ from demandcast.operators.forecasters import (
     solve_equations,
 )
 from demandcast.operators.metrics import rmse
+from demandcast.operators.runs import align_predictions, latest_metrics
 from demandcast.operators.split import temporal_split, time_cutoffs
-from demandcast.plans.demand import gold_lag_all_months, hourly_demand
-from demandcast.session import ensure_checkpoint_dir, new_workspace, shared_dir
+from demandcast.plans.demand import hourly_demand
+from demandcast.session import ensure_checkpoint_dir, new_workspace, shared_dir, stored
 from demandcast.sources.results import ResultStore
 
 PREDICTION_OUTPUT = ["zone_id", "ts_hour", "y", "y_hat", "month", "split_q", "model"]
@@ -62,21 +64,25 @@ class BacktestResult:
     run_id: str | None = None
 
 
-def prepare_model_input(gold_lag: DataFrame, q: float, features: Sequence[str] | None = None):
+def prepare_model_input(
+    gold_lag: DataFrame, q: float, features: Sequence[str] | None = None, months: Sequence[str] | None = None
+):
     """Model rows with ``split_q`` and ``is_train``, written by month; and the feature list.
 
-    Raises ValueError when a lag column is missing or a month has no row with full history.
+    Raises ValueError when a lag column is missing, or naming the months of
+    ``months`` (if None, of ``gold_lag``) without a row with full history.
     """
     spark = gold_lag.sparkSession
     features = list(features) if features is not None else present_features(gold_lag)
     rows = model_rows(gold_lag, features)
     labelled = temporal_split(rows, time_cutoffs(rows, q))
-    # Written by month: each month's fit then reads its own folder only.
+    # Written by month: each month's fit then reads its own folder only. A large month is split over tasks.
     path = new_workspace(spark, "model-input")
-    labelled.repartition("month").write.partitionBy("month").parquet(path)
+    labelled.hint("rebalance", "month").write.partitionBy("month").parquet(path)
     kept = spark.read.schema(labelled.schema).parquet(path).select(*labelled.columns)
-    asked = {r["month"] for r in gold_lag.select("month").distinct().collect()}
-    missing = sorted(asked - {r["month"] for r in kept.select("month").distinct().collect()}, key=str)
+    distinct = lambda df: {r["month"] for r in df.select("month").distinct().collect()}
+    asked = distinct(gold_lag) if months is None else {normalise_month(m) for m in months}
+    missing = sorted(asked - distinct(kept), key=str)
     if missing or not asked:
         raise ValueError(f"not enough history: no row has lag1, lag24 and lag168 present in {missing or 'any month'}")
     return kept, features
@@ -207,8 +213,9 @@ def results_dir(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/results"
 
 
-def _gold(spark: SparkSession, data_dir: str, months: Sequence[str] | None) -> DataFrame:
-    return lag_features(hourly_demand(spark, data_dir, months))
+def gold_lag_rows(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
+    """Features of all months, or ``months``. The hourly counts are stored first: models read them several times, the trips once."""
+    return lag_features(stored(hourly_demand(spark, data_dir, months), "panel"))
 
 
 def backtest_linear(
@@ -216,7 +223,7 @@ def backtest_linear(
 ) -> DataFrame:
     """Linear model per load month (all, or ``months``): stores test predictions and metrics, returns the predictions."""
     store = ResultStore(spark, store_dir or results_dir(spark))
-    return run_linear_backtest(_gold(spark, data_dir, months), q, store).predictions
+    return run_linear_backtest(gold_lag_rows(spark, data_dir, months), q, store).predictions
 
 
 def backtest_forest(
@@ -224,32 +231,59 @@ def backtest_forest(
 ) -> DataFrame:
     """Random forest per load month (all, or ``months``): stores predictions, importances and metrics, returns the predictions."""
     store = ResultStore(spark, store_dir or results_dir(spark))
-    return run_forest_backtest(_gold(spark, data_dir, months), q, store, **params).predictions
+    return run_forest_backtest(gold_lag_rows(spark, data_dir, months), q, store, **params).predictions
+
+
+def backtest_and_report(
+    spark: SparkSession,
+    data_dir: str,
+    months: Sequence[str] | None = None,
+    q: float = 0.8,
+    store_dir: str | None = None,
+    **forest_params,
+) -> DataFrame:
+    """Backtest the linear and forest models on the same rows, store both runs, and compare them from that store.
+
+    Returns both models' predictions beside the actual counts, from each
+    month's latest runs in the store: a rerun adds runs to the store and no rows
+    to the report. The latest RMSE of each month and model is added to the
+    store's leaderboard. Months without enough history raise ValueError.
+    """
+    store = ResultStore(spark, store_dir or new_workspace(spark, "results"))
+    run_ts = dt.datetime.now(dt.timezone.utc)
+    labelled, features = prepare_model_input(gold_lag_rows(spark, data_dir, months), q, months=months)
+    store_run(store, linear_predictions(labelled, features), "lr", features, None, run_ts)
+    predictions, importances = forest_predictions(labelled, features, **forest_params)
+    store_run(store, predictions, "rf", features, None, run_ts, importances)
+    chosen = labelled.select("month").distinct()
+    latest = latest_metrics(store.metrics()).join(chosen, "month", "left_semi").select("month", "model", "rmse")
+    store.append_leaderboard(latest.withColumns({"run_id": F.lit(str(uuid.uuid4())), "run_ts": F.lit(run_ts).cast("timestamp")}))
+    return align_predictions(store.predictions().join(chosen, "month", "left_semi"))
 
 
 def feature_importances(spark: SparkSession, data_dir: str, q: float = 0.8) -> DataFrame:
     """The forest's normalised importance of each feature per month, in feature order."""
-    labelled, features = prepare_model_input(gold_lag_all_months(spark, data_dir), q)
+    labelled, features = prepare_model_input(gold_lag_rows(spark, data_dir), q)
     return forest_predictions(labelled, features)[1]
 
 
 def fit_linear_coefficients(spark: SparkSession, data_dir: str, q: float = 0.8) -> DataFrame:
     """Least-squares coefficients per month and term (intercept first)."""
-    labelled, features = prepare_model_input(gold_lag_all_months(spark, data_dir), q)
+    labelled, features = prepare_model_input(gold_lag_rows(spark, data_dir), q)
     models = fit_linear(labelled.where("is_train"), features)
     return coefficient_rows(models, features)
 
 
 def backtest_linear_without_rolling(spark: SparkSession, data_dir: str, q: float = 0.8) -> DataFrame:
     """Linear backtest when the rolling means are absent: six features, ``used_rolling`` false."""
-    gold = gold_lag_all_months(spark, data_dir).drop(*ROLLING)
+    gold = gold_lag_rows(spark, data_dir).drop(*ROLLING)
     result = run_linear_backtest(gold, q)
     return result.metrics.select("month", "split_q", F.lit("lr").alias("model"), "used_rolling", "n_test", "rmse")
 
 
 def compare_to_baseline(spark: SparkSession, data_dir: str, q: float = 0.8) -> DataFrame:
     """Naive, linear and forest RMSE on the same test rows per month, with gain over naive."""
-    labelled, features = prepare_model_input(gold_lag_all_months(spark, data_dir), q)
+    labelled, features = prepare_model_input(gold_lag_rows(spark, data_dir), q)
     test = labelled.where(~F.col("is_train"))
     naive = test.select("month", F.col("label").alias("y"), F.col("lag24").alias("y_hat"), F.lit("naive").alias("model"))
     lr = linear_predictions(labelled, features).select("month", "y", "y_hat", "model")

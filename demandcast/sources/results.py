@@ -25,12 +25,16 @@ PREDICTIONS = (
 IMPORTANCES = "run_id string, run_ts timestamp, month string, position int, feature string, importance double"
 FORECASTS = "run_id string, run_ts timestamp, zone_id bigint, ts_hour timestamp_ntz, y_hat double, model string"
 
+LEADERBOARD = "run_id string, run_ts timestamp, month string, model string, rmse double"
+
 
 def _names(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(", ")]
 
 
-METRICS_COLUMNS, PREDICTION_COLUMNS, IMPORTANCE_COLUMNS, FORECAST_COLUMNS = map(_names, (METRICS, PREDICTIONS, IMPORTANCES, FORECASTS))
+METRICS_COLUMNS, PREDICTION_COLUMNS, IMPORTANCE_COLUMNS, FORECAST_COLUMNS, LEADERBOARD_COLUMNS = map(
+    _names, (METRICS, PREDICTIONS, IMPORTANCES, FORECASTS, LEADERBOARD)
+)
 
 
 class ResultStore:
@@ -83,6 +87,14 @@ class ResultStore:
         require_columns(forecasts, FORECAST_COLUMNS, "forecasts")
         self._write(forecasts.select(*FORECAST_COLUMNS), "forecasts", ["model", "run_id"])
 
+    def append_leaderboard(self, latest: DataFrame) -> None:
+        """Add the standing of all models at the time of one report (columns as ``LEADERBOARD_COLUMNS``)."""
+        require_columns(latest, LEADERBOARD_COLUMNS, "leaderboard")
+        self._write(latest.select(*LEADERBOARD_COLUMNS), "leaderboard", ["run_id"])
+
+    def leaderboard(self) -> DataFrame | None:
+        return self._read("leaderboard", LEADERBOARD)
+
     def forecasts(self) -> DataFrame | None:
         return self._read("forecasts", FORECASTS)
 

@@ -97,3 +97,32 @@ def test_the_leaderboard_rounds_halves_to_the_even_digit(spark, tmp_path):
     store = ResultStore(spark, str(tmp_path))
     store.append_metrics(metrics.withColumn("run_ts", F.timestamp_seconds("at")))
     assert {r.model: r.rmse for r in report.leaderboard(spark, store, "2016-02").collect()} == {"a": 0.12, "b": 0.38, "c": 2.5}
+
+
+def test_backtest_and_report_reads_what_it_stored(spark, data_root, tmp_path):
+    folder, forest = str(data_root / "sf0.01"), {"numTrees": 3, "maxDepth": 3}
+    run = lambda: models.backtest_and_report(spark, folder, ["2016-01", MONTH], store_dir=str(tmp_path), **forest).collect()
+    first = run()
+    linear = models.backtest_linear(spark, folder, store_dir=f"{tmp_path}/other", months=["2016_01", MONTH]).collect()
+    key = lambda r: (r.month, r.zone_id or 0, r.ts_hour)
+    assert [(*key(r), r.y_true, r.y_pred_lr) for r in sorted(first, key=key)] == [(*key(r), r.y, pytest.approx(r.y_hat)) for r in sorted(linear, key=key)]
+    assert all(r.y_pred_rf is not None for r in first)
+    second, store = run(), ResultStore(spark, str(tmp_path))
+    assert sorted(map(key, second)) == sorted(map(key, first))
+    assert store.predictions().select("run_id").distinct().count() == 4 and store.metrics().count() == 8
+    assert store.importances().count() == 2 * 2 * 8
+    latest = {(r.month, r.model): r.rmse for r in report.latest_metrics(spark, store).collect()}
+    board = store.leaderboard().orderBy("run_ts").collect()[-4:]
+    assert {(r.month, r.model): r.rmse for r in board} == latest and len(latest) == 4
+    with pytest.raises(ValueError, match="2017_05"):
+        models.backtest_and_report(spark, folder, [MONTH, "2017_05"], **forest)
+
+
+def test_comparison_to_the_baseline_scores_the_same_rows(spark, data_root, monkeypatch):
+    monkeypatch.setattr(models, "forest_predictions", lambda rows, features: (models.linear_predictions(rows, features).withColumn("model", F.lit("rf")), None))
+    found = {(r.month, r.model): r for r in models.compare_to_baseline(spark, str(data_root / "sf0.01")).collect()}
+    assert len(found) == 9
+    for (month, model), r in found.items():
+        naive = found[month, "naive"]
+        assert r.n_test == naive.n_test and r.gain == pytest.approx(naive.rmse - r.rmse)
+    assert all(found[m, "naive"].gain == 0 < found[m, "lr"].gain for m, _ in found)
