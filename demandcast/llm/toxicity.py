@@ -47,9 +47,11 @@ def segments(position: np.ndarray, score: np.ndarray) -> list[tuple[int, int, fl
 
     ``position`` and ``score`` name the words that score above zero or below
     ``UNKNOWN``; all others add ``UNKNOWN``. Every prefix of a segment, and
-    every suffix, has a positive sum, and no segment can be extended.
+    every suffix, has a positive sum, and no segment can be extended. The time
+    grows with the number of words.
     """
     found: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum after
+    lower: list[int] = []  # for each of them, the nearest earlier one with a smaller sum before it, or -1
     total, at = 0.0, 0
     for i, s in zip(position.tolist(), score.tolist(), strict=True):
         total += UNKNOWN * (i - at)
@@ -62,14 +64,13 @@ def segments(position: np.ndarray, score: np.ndarray) -> list[tuple[int, int, fl
         while True:
             k = len(found) - 1
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = lower[k]
             if k < 0 or found[k][3] >= after:
                 found.append((first, last, before, after))
+                lower.append(k)
                 break
             first, before = found[k][0], found[k][2]
-            del found[k:]
-        if len(found) > 64 and min(f[2] for f in found[-64:]) > total:
-            continue
+            del found[k:], lower[k:]
     return [(a, b, after - before) for a, b, before, after in found]
 
 
