@@ -1,6 +1,6 @@
 """The language of a text by its words, and by ever shorter letter runs for unknown words.
 
-Every language has log frequencies of its commonest words. A word that no
+Every language has log frequencies of its words. A word that no
 language knows is scored by its runs of four letters, if any is known, else by
 those of three, two, or single letters. Whole words are read, as in scripts
 without spaces a paragraph is one word.
@@ -8,13 +8,14 @@ without spaces a paragraph is one word.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.llm.words import find_words, slices
@@ -22,7 +23,6 @@ from demandcast.session import stored
 from demandcast.sources.tables import read_table
 
 SAMPLE = 3_000  # documents of each language that are learnt from, about
-WORDS = 30_000  # words of each language
 LONGEST = 4  # letters of the longest runs
 PIECE = 10_000  # letters of a word that are scored at a time
 EVIDENCE = 20  # words that count fully towards a probability; more add no certainty
@@ -78,21 +78,34 @@ def learn(labelled: DataFrame) -> Profiles:
                 columns = [pa.array([lang] * len(names), pa.string()), pa.array(names.view(np.int64)), pa.array(spelled, pa.string()), pa.array(n)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "name", "word", "n"])
 
+    def letter_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: dict[str, Counter] = defaultdict(Counter)
+            for lang, word in zip(batch.column("lang").to_pylist(), batch.column("word").to_pylist(), strict=True):
+                word = f" {word} "
+                for n in range(1, LONGEST + 1):
+                    seen[lang].update(word[i : i + n] for i in range(len(word) - n + 1))
+            for lang, runs in seen.items():
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(runs)), pa.array(list(runs)), pa.array(list(runs.values()), pa.int64())], ["lang", "run", "n"])
+
     counts = rows.mapInArrow(count, "lang string, name bigint, word string, n bigint").groupBy("lang", "name").agg(F.first("word").alias("word"), F.sum("n").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "name"))
-    top = counts.withColumn("place", place).where(F.col("place") <= WORDS).select("lang", "name", "word", "n").toPandas()
-    languages = sorted(top.lang.unique().tolist())
+    counts = stored(counts, "words")
+    # Words are only spelled out in the tasks: one may be as long as a text.
+    runs = counts.select("lang", "word").mapInArrow(letter_runs, "lang string, run string, n bigint").groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas()
+    words = counts.select("lang", "name", "n").toPandas()
+    languages = sorted(words.lang.unique().tolist())
     column = {x: i for i, x in enumerate(languages)}
-    names, at = np.unique(top.name.to_numpy(np.int64).view(np.uint64), return_inverse=True)
-    counts = np.zeros((len(names), len(languages)))
-    np.add.at(counts, (at, top.lang.map(column).to_numpy(int)), top.n.to_numpy(float))
-    seen: list[Counter] = [Counter() for _ in languages]
-    for lang, word in zip(top.lang, top.word, strict=True):
-        word = f" {word} "
-        seen[column[lang]].update(word[i : i + n] for n in range(1, LONGEST + 1) for i in range(len(word) - n + 1))
-    runs = {run: i for i, run in enumerate(sorted(set().union(*seen)))} if seen else {}
-    run_counts = np.array([[c[run] for c in seen] for run in runs], float).reshape(len(runs), len(languages))
-    return Profiles(languages, names, _log_shares(counts), runs, _log_shares(run_counts))
+
+    def table(rows: pd.DataFrame, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys, sorted, and how often each language has them."""
+        names, at = np.unique(key, return_inverse=True)
+        found = np.zeros((len(names), len(languages)))
+        np.add.at(found, (at, rows.lang.map(column).to_numpy(int)), rows.n.to_numpy(float))
+        return names, found
+
+    names, word_counts = table(words, words.name.to_numpy(np.int64).view(np.uint64))
+    spelled, run_counts = table(runs, runs.run.to_numpy(object))
+    return Profiles(languages, names, _log_shares(word_counts), {run: i for i, run in enumerate(spelled)}, _log_shares(run_counts))
 
 
 def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:

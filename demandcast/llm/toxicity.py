@@ -23,7 +23,6 @@ from demandcast.session import stored
 from demandcast.sources.tables import read_table
 
 SAMPLE = 40_000  # labelled documents that the word scores are learnt from, at most
-VOCABULARY = 200_000  # words that get a score of their own, the most telling ones
 PRIOR = 20.0  # documents' worth of prior belief that a word is as common in toxic texts as in others
 UNKNOWN = -0.5  # what a word without a score adds: passages end where nothing speaks for them
 SURE = 2.0  # standard errors that are taken off a word's log-odds
@@ -123,7 +122,7 @@ def word_scores(labelled: DataFrame) -> Model:
     doubt = SURE * error
     low = F.when(score > 0, F.greatest(score - doubt, F.lit(0.0))).otherwise(F.least(score + doubt, F.lit(0.0)))
     scored = counts.withColumn("score", low).where((F.col("score") < 0) | (F.col("score") + UNKNOWN > 0) & (F.col("toxic") >= LEAST))
-    rows = scored.orderBy(F.desc(F.abs("score")), "word").limit(VOCABULARY).select("word", "score").toPandas()
+    rows = scored.select("word", "score").toPandas()  # two numbers for each telling word of the bounded sample
     words = rows["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     if not len(order):
