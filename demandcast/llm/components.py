@@ -29,12 +29,13 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` holds pairs of integers in its first two columns, in any order
     and repeated at will; pairs with a null and loops link nothing. Alternates
     the two star steps until the links no longer change, a number of times that
-    grows with the logarithm of the longest path.
+    grows with the logarithm of the longest path. Each step reads its input several
+    times, so it is stored first: otherwise every use would repeat the whole plan before it.
     """
-    edges = links.toDF("a", "b").where("a <> b").distinct()
+    edges = stored(links.toDF("a", "b").where("a <> b").distinct(), "links")
     before = None
     while True:
-        edges = stored(_small_star(_large_star(edges)), "links")
+        edges = stored(_small_star(stored(_large_star(edges), "links")), "links")
         state = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
         if state == before:
             return edges.toDF("node", "root")

@@ -171,7 +171,7 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
     near = near.select("grp", "n", F.explode(F.array("top", "next")).alias("other")).select("grp", "n", "other.*").toDF("g", "n", "h", "m")
     fits = F.least("n", "m") * 100 >= percent * F.greatest("n", "m")
-    near = near.where(fits & (F.col("g") != F.col("h"))).select("g", "h").distinct()
+    near = stored(near.where(fits & (F.col("g") != F.col("h"))).select("g", "h").distinct(), "near-groups")
     heads = units.groupBy("grp").agg(F.min("unit").alias("head"))
     members = units.select("grp", "unit", "bits")
     first = near.join(members, F.col("g") == F.col("grp")).drop("grp").join(heads, F.col("h") == F.col("grp")).select("unit", "head")
@@ -186,7 +186,7 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     spans = placed.groupBy("grp").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), alone.alias("bits"))
     token = Window.partitionBy("token")
     mixed = postings.join(spans, "grp").withColumns({"least": F.min("lo").over(token), "most": F.max("hi").over(token)})
-    mixed = mixed.where("least < most").select("token", "place", "grp", "n", "lo", "hi", "bits")
+    mixed = stored(mixed.where("least < most").select("token", "place", "grp", "n", "lo", "hi", "bits"), "mixed-postings")
     # Of two similar sets the smaller shares one of even fewer first shingles with the other's prefix.
     early = lambda place, n: F.col(place) <= F.col(n) - F.ceil(F.col(n) * 2 * percent / (100 + percent))
     meet = mixed.join(
@@ -201,8 +201,8 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         meet.join(placed.select("grp", F.col("unit").alias("a"), "root"), "grp").join(placed.select(F.col("grp").alias("grp2"), F.col("unit").alias("b"), F.col("root").alias("root2")), "grp2").where("root <> root2").select("a", "b")
     )
     second = stored(_ordered(second).join(first, ["a", "b"], "left_anti"), "second-pairs")
-    more = _links(docs, units, second, size, percent)
-    found = components(found.union(more))
+    more = stored(_links(docs, units, second, size, percent), "second-links")
+    found = found if more.isEmpty() else components(found.union(more))
 
     own = rows.select("doc_id", "n", "unit").join(found, F.col("unit") == F.col("node"), "left")
     own = own.select("doc_id", "n", "unit", F.coalesce("root", "unit").alias("root"))
@@ -222,14 +222,13 @@ def keep_one_per_class(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     stays = (F.col("n_shingles") == 0) | F.col("doc_id").eqNullSafe(F.col("component_id"))
     per_id = found.groupBy(F.col("doc_id").alias("id")).agg(F.max(stays).alias("stays"), F.count("*").alias("rows"))
     gone, repeated = per_id.where("not stays").select("id"), per_id.where("stays and rows > 1").select("id")
-    same = F.col("doc_id").eqNullSafe(F.col("id"))
+    same = lambda ids: docs["doc_id"].eqNullSafe(ids["id"])
     small = lambda ids: F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    kept = docs.join(small(gone), same, "left_anti")
+    kept = docs.join(small(gone), same(gone), "left_anti")
     if repeated.isEmpty():
         return kept
-    repeated = small(repeated)
-    once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, same, "left_anti").unionByName(once)
+    once = kept.join(small(repeated), same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(small(repeated), same(repeated), "left_anti").unionByName(once)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
