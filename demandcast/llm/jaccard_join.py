@@ -101,7 +101,10 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 ["doc_id", "n", "unit", "grp", "prefix", "bits"],
             )
 
-    return docs.mapInArrow(cut, "doc_id bigint, n bigint, unit bigint, grp bigint, prefix array<bigint>, bits array<bigint>")
+    found = docs.mapInArrow(cut, "doc_id bigint, n bigint, unit bigint, grp bigint, prefix array<bigint>, bits array<bigint>")
+    found = stored(found, "prefixes")
+    order.destroy()
+    return found
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -118,8 +121,8 @@ def _sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                 )
                 yield pa.RecordBatch.from_arrays([pa.array(_set_hash(found, starts[some], n[some])), items], ["unit", "items"])
 
-    ids = wanted.select(F.col("doc_id").alias("id")).distinct()
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    ids = wanted.select(F.col("doc_id").alias("id"))
+    ids = F.broadcast(ids) if wanted.count() <= BROADCAST_IDS else ids
     texts = docs.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
     found = texts.mapInArrow(build, "unit bigint, items array<bigint>")
     return found.join(wanted.select("unit"), "unit", "left_semi").dropDuplicates(["unit"])
@@ -130,7 +133,8 @@ def _links(docs: DataFrame, units: DataFrame, pairs: DataFrame, size: int, perce
     x, y = (units.select(F.col("unit").alias(u), F.col("n").alias(n), F.col("bits").alias(b)) for u, n, b in (("a", "n", "x"), ("b", "m", "y")))
     pairs = stored(pairs.join(x, "a").join(y, ["b"]).where(_may_match("x", "y", "n", "m", percent)).select("a", "b"), "pairs")
     named = pairs.select("a").union(pairs.select("b")).distinct().toDF("unit")
-    sets = stored(_sets(docs, units.join(named, "unit", "left_semi"), size), "shingle-sets")
+    wanted = stored(units.join(named, "unit", "left_semi").select("unit", "doc_id"), "wanted")
+    sets = stored(_sets(docs, wanted, size), "shingle-sets")
     left = sets.select(F.col("unit").alias("a"), F.col("items").alias("x"))
     right = sets.select(F.col("unit").alias("b"), F.col("items").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -153,7 +157,7 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     of null ids only has a null id. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    rows = stored(_prefixes(docs, size, percent), "prefixes")
+    rows = _prefixes(docs, size, percent)
     full = rows.where("n > 0")
     units = full.groupBy("unit").agg(F.min("grp").alias("grp"), F.min("doc_id").alias("doc_id"), F.min("n").alias("n"), F.first("bits").alias("bits"))
     units = stored(units, "units")
@@ -220,7 +224,7 @@ def keep_one_per_class(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     """
     found = stored(jaccard_classes(docs, size, percent), "classes")
     stays = (F.col("n_shingles") == 0) | F.col("doc_id").eqNullSafe(F.col("component_id"))
-    per_id = found.groupBy(F.col("doc_id").alias("id")).agg(F.max(stays).alias("stays"), F.count("*").alias("rows"))
+    per_id = stored(found.groupBy(F.col("doc_id").alias("id")).agg(F.max(stays).alias("stays"), F.count("*").alias("rows")), "ids")
     gone, repeated = per_id.where("not stays").select("id"), per_id.where("stays and rows > 1").select("id")
     same = lambda ids: docs["doc_id"].eqNullSafe(ids["id"])
     small = lambda ids: F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
