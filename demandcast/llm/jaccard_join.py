@@ -175,7 +175,7 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
     near = near.select("grp", "n", F.explode(F.array("top", "next")).alias("other")).select("grp", "n", "other.*").toDF("g", "n", "h", "m")
     fits = F.least("n", "m") * 100 >= percent * F.greatest("n", "m")
-    near = stored(near.where(fits & (F.col("g") != F.col("h"))).select("g", "h").distinct(), "near-groups")
+    near = near.where(fits & (F.col("g") != F.col("h"))).select("g", "h").distinct()
     heads = units.groupBy("grp").agg(F.min("unit").alias("head"))
     members = units.select("grp", "unit", "bits")
     first = near.join(members, F.col("g") == F.col("grp")).drop("grp").join(heads, F.col("h") == F.col("grp")).select("unit", "head")
@@ -190,7 +190,7 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     spans = placed.groupBy("grp").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), alone.alias("bits"))
     token = Window.partitionBy("token")
     mixed = postings.join(spans, "grp").withColumns({"least": F.min("lo").over(token), "most": F.max("hi").over(token)})
-    mixed = stored(mixed.where("least < most").select("token", "place", "grp", "n", "lo", "hi", "bits"), "mixed-postings")
+    mixed = mixed.where("least < most").select("token", "place", "grp", "n", "lo", "hi", "bits")  # still dealt by token, as the join needs it
     # Of two similar sets the smaller shares one of even fewer first shingles with the other's prefix.
     early = lambda place, n: F.col(place) <= F.col(n) - F.ceil(F.col(n) * 2 * percent / (100 + percent))
     meet = mixed.join(
