@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.months import normalise_month
+from demandcast.operators import runs
 from demandcast.operators.features import (
     ROLLING,
     lag_features,
@@ -41,7 +42,6 @@ from demandcast.operators.forecasters import (
     solve_equations,
 )
 from demandcast.operators.metrics import rmse
-from demandcast.operators.runs import align_predictions, latest_metrics
 from demandcast.operators.split import temporal_split, time_cutoffs
 from demandcast.plans.demand import hourly_demand
 from demandcast.session import ensure_checkpoint_dir, new_workspace, shared_dir, stored
@@ -256,9 +256,9 @@ def backtest_and_report(
     predictions, importances = forest_predictions(labelled, features, **forest_params)
     store_run(store, predictions, "rf", features, None, run_ts, importances)
     chosen = labelled.select("month").distinct()
-    latest = latest_metrics(store.metrics()).join(chosen, "month", "left_semi").select("month", "model", "rmse")
+    latest = runs.latest_metrics(store.metrics()).join(chosen, "month", "left_semi").select("month", "model", "rmse")
     store.append_leaderboard(latest.withColumns({"run_id": F.lit(str(uuid.uuid4())), "run_ts": F.lit(run_ts).cast("timestamp")}))
-    return align_predictions(store.predictions().join(chosen, "month", "left_semi"))
+    return runs.align_predictions(store.predictions().join(chosen, "month", "left_semi"))
 
 
 def feature_importances(spark: SparkSession, data_dir: str, q: float = 0.8) -> DataFrame:
