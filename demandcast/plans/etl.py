@@ -323,8 +323,13 @@ def merge_fact_batch(store: LayerStore, pickups: DataFrame, batch_id: str) -> li
     the fact unchanged and no other month or batch is read or rewritten. The
     partitions present are the record of merged batches.
     """
-    counts = hourly_demand(pickups).withColumn("batch_id", F.lit(batch_id))
-    return store.overwrite_months(counts, FACT_BATCHES, partition_by=("month", "batch_id"))
+    return merge_counts(store, hourly_demand(pickups), batch_id)
+
+
+def merge_counts(store: LayerStore, counts: DataFrame, batch_id: str) -> list[str]:
+    """``merge_fact_batch`` for a batch that is already counted by month, zone and hour."""
+    batch = counts.withColumn("batch_id", F.lit(batch_id))
+    return store.overwrite_months(_by_month(batch), FACT_BATCHES, partition_by=("month", "batch_id"))
 
 
 def merged_fact(store: LayerStore, months: Iterable[str] | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,12 @@ QUARANTINE = "quarantine"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"  # where Spark writes the rows without a month
 
 
+def month_of(part: str) -> str | None:
+    """The month of a folder such as ``month=2016_01/batch_id=7``."""
+    value = part.split("/", 1)[0].removeprefix("month=")
+    return None if value == NULL_FOLDER else unquote(value)
+
+
 class LayerStore:
     """Layers below one root folder, each partitioned by ``month``."""
 
@@ -60,10 +67,11 @@ class LayerStore:
     def switch(self, layer: str, partition_by: tuple[str, ...], version: str, also: Iterable[str] = ()) -> list[str]:
         """Read the partitions of ``version`` from now on."""
         written = self._load(f"{self.path(layer)}/version={version}")
-        parts = [] if written is None else written.select(*partition_by).distinct().collect()
-        folder = lambda c, v: f"{c}={NULL_FOLDER if v is None else v}"
-        rows = [(p[0], "/".join(map(folder, partition_by, p)), version, False) for p in parts]
-        rows += [(m, f"month={m}", version, True) for m in sorted(set(also) - {p[0] for p in parts})]
+        # The folders are known from the listing that every read starts with: no row is read.
+        files = [] if written is None else written.inputFiles()
+        parts = sorted({unquote(f).split(f"version={version}/", 1)[1].rsplit("/", 1)[0] for f in files})
+        rows = [(month_of(p), p, version, False) for p in parts]
+        rows += [(m, f"month={m}", version, True) for m in sorted(set(also) - {r[0] for r in rows})]
         if rows:
             records = self.spark.createDataFrame(rows, "month string, part string, version string, empty boolean")
             records.coalesce(1).write.mode("append").parquet(f"{self.path(layer)}.current")

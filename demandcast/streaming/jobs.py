@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandcast.operators.demand import hourly_demand
+from demandcast.operators.live_features import LIVE_FEATURES, put_counts
 from demandcast.operators.runs import latest_metrics
-from demandcast.plans.etl import with_month
+from demandcast.plans.etl import GOLD_LAG_COLUMNS, with_month
 from demandcast.operators.features import lag_features, model_rows
 from demandcast.session import new_workspace, stored
 from demandcast.sources.columns import pickups_source
@@ -130,6 +131,34 @@ def streaming_hourly_demand(spark: SparkSession, data_dir: str, store_dir: str |
     return store.read("fact").select(*FACT_KEY, "pickups")
 
 
+# ---------------------------------------------------------------- features
+
+
+def stream_lag_features(
+    spark: SparkSession, source: DataFrame, store: LayerStore, checkpoint: str, continuous: bool = False
+) -> StreamingQuery:
+    """Keep the stored features current as raw trip rows arrive, late rows included.
+
+    A batch brings the whole counts of the hours it touched, so a batch that is
+    run again after a stop finds them stored and changes nothing.
+    """
+    counts = hourly_demand(pickups_source(source))
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        put_counts(store, stored(batch, "count-batch"))
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(refresh).option("checkpointLocation", checkpoint)
+    return _run(writer, continuous)
+
+
+def streaming_lag_features(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Calendar, lag and rolling features of every zone and month, maintained from a trip stream."""
+    root = store_dir or new_workspace(spark, "stream-features")
+    store = LayerStore(spark, root)
+    stream_lag_features(spark, table_stream(spark, data_dir, "trips"), store, f"{root}/_checkpoints/features")
+    return store.read(LIVE_FEATURES).select(*GOLD_LAG_COLUMNS)
+
+
 # ---------------------------------------------------------------- latest metrics
 
 
@@ -211,11 +240,13 @@ def streaming_model_refresh(spark: SparkSession, data_dir: str, store_dir: str |
 __all__ = [
     "merge_keys",
     "stream_hourly_demand",
+    "stream_lag_features",
     "stream_latest_metrics",
     "stream_model_refresh",
     "stream_silver",
     "streaming_hourly_demand",
     "streaming_ingest_silver",
+    "streaming_lag_features",
     "streaming_latest_metrics",
     "streaming_model_refresh",
     "table_stream",

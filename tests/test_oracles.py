@@ -5,12 +5,12 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from demandcast.plans import demand, etl, insight, models, reference_sql, reference_sql_names, report, requests
+from demandcast.plans import demand, etl, insight, late_trips, models, reference_sql, reference_sql_names, report, requests
 from demandcast.streaming import jobs as streaming
 from tests.conftest import normalised_rows
 
 TABLES = ["trips", "legacy_trips", "forecast_metrics", "forecast_predictions", "run_requests"]
-MODULES = [demand, etl, insight, models, report, requests, streaming]
+MODULES = [demand, etl, insight, late_trips, models, report, requests, streaming]
 
 
 def job(name):
