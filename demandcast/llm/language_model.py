@@ -3,8 +3,8 @@
 A word's probability after another comes from the restaurant of its context;
 what a restaurant has not seen it leaves to the parent that all contexts share,
 and that to a uniform choice. Customers are the words of the training texts.
-Gibbs sampling moves them between tables, and the seatings of several sweeps are
-averaged. Contexts are the previous word's class: its hash, cut to 16 bits, so a
+Every Gibbs sweep seats all customers of each word pair anew, given all others, and
+the seatings of several sweeps are averaged. Contexts are the previous word's class: its hash, cut to 16 bits, so a
 frequent word practically has its own restaurant while rare words share theirs.
 
 Texts are read in chunks. A chunk sends each shard of the vocabulary the counts
@@ -30,51 +30,33 @@ from demandcast.sources.tables import read_table
 
 CLASSES = 1 << 16
 CHUNK_CHARS = 8_000_000
+SHARDS, SHARD_BYTES = 64, 32_000_000  # of the vocabulary: at least so many, and one for so much text
 STRENGTH = 1.0  # how much a restaurant trusts its parent before its first customer
 SETTLE, AVERAGE = 6, 6  # sweeps before and during averaging
 END = np.uint64(0x5EED_0F_E4D)  # the token that ends every text
 
 
-class Seating:
-    """Customers of many dishes at tables, moved by Gibbs sampling.
+def seated(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    """Seat all customers of many dishes anew; returns each dish's number of tables.
 
-    ``customers`` (one or more) eat each dish; ``discount`` is taken off every
-    occupied table. Starts with one large table for each dish.
+    The first customer opens a table. Each later one opens another with a weight of
+    ``fresh`` and joins an occupied one with a weight of the dish's seated customers
+    less the discount of every table. Once many sit, the next come in groups of up to
+    an eighth of them, so a frequent dish takes steps by the logarithm of its customers.
     """
-
-    def __init__(self, customers: np.ndarray, discount: float, rng: np.random.Generator):
-        self.customers, self.discount, self.rng = customers, discount, rng
-        self.dish = np.arange(len(customers))  # of each table, in order
-        self.size = customers.astype(np.int64).copy()
-
-    def tables(self) -> np.ndarray:
-        return np.bincount(self.dish, minlength=len(self.customers))
-
-    def sweep(self, fresh: np.ndarray) -> None:
-        """Take one customer of every dish from its table and seat it anew.
-
-        It opens a table with a weight of ``fresh`` and joins an occupied one
-        with a weight of that table's other customers less the discount.
-        """
-        ends = np.cumsum(self.size)
-        before = np.cumsum(self.customers) - self.customers
-        leave = np.searchsorted(ends, before + (self.rng.random(len(before)) * self.customers).astype(np.int64), side="right")
-        self.size[leave] -= 1
-        weight = np.maximum(self.size - self.discount, 0.0)
-        total = np.cumsum(weight)
-        first = np.searchsorted(self.dish, np.arange(len(before)))
-        start = total[first] - weight[first]
-        last = np.append(first[1:], len(self.dish)) - 1
-        taken = total[last] - start
-        draw = self.rng.random(len(before)) * (fresh + taken)
-        opens = (draw >= taken) | (taken <= 0)
-        join = np.clip(np.searchsorted(total, start + draw, side="right"), first, last)[~opens]
-        self.size[join] += 1
-        self.size = np.concatenate([self.size, np.ones(opens.sum(), np.int64)])
-        self.dish = np.concatenate([self.dish, np.flatnonzero(opens)])
-        used = self.size > 0
-        order = np.argsort(self.dish[used], kind="stable")
-        self.dish, self.size = self.dish[used][order], self.size[used][order]
+    order = np.argsort(-customers, kind="stable")
+    left, weight = customers[order].astype(np.int64), fresh[order]
+    tables = (left > 0).astype(np.int64)
+    here, more = 1, int(np.count_nonzero(left > 1))
+    while more:
+        group = np.minimum(max(1, here // 8), left[:more] - here)
+        joins = here - discount * tables[:more]
+        tables[:more] += rng.binomial(group, weight[:more] / (weight[:more] + joins))
+        here += max(1, here // 8)
+        more = int(np.searchsorted(-left, -here, side="left"))
+    out = np.empty_like(tables)
+    out[order] = tables
+    return out
 
 
 def discount(counts: np.ndarray) -> float:
@@ -96,31 +78,27 @@ def seat(word: np.ndarray, context: np.ndarray, count: np.ndarray, shards: int,
     tables = (count > 0).astype(np.float64)
     d = discount(count)
     many = np.flatnonzero(count > 1)
-    rounds = []
     if len(many):
-        seating = Seating(count[many].astype(np.int64), d, rng)
-        now = tables.copy()
+        now, total = tables.copy(), np.zeros(len(many))
         for k in range(SETTLE + AVERAGE):
             guests = np.bincount(word, now, n_words)
             parent = np.maximum(guests - d, 0.1) / max(1.0, shards * guests.sum())
             in_room = np.bincount(context, now, CLASSES) * shards
-            seating.sweep((STRENGTH + d * in_room[context[many]]) * parent[word[many]])
-            now[many] = seating.tables()
-            if k >= SETTLE:
-                rounds.append(now[many].copy())
-        tables[many] = np.mean(rounds, axis=0)
+            now[many] = seated(count[many], (STRENGTH + d * in_room[context[many]]) * parent[word[many]], d, rng)
+            total += now[many] if k >= SETTLE else 0
+        tables[many] = total / AVERAGE
     guests = np.bincount(word, tables, n_words)
     known = np.flatnonzero(guests > 0)
     root = np.zeros((3, n_words))
     if len(known):
         whole = np.maximum(1, np.round(guests[known])).astype(np.int64)
         d0 = discount(whole)
-        seating, seen = Seating(whole, d0, rng), np.zeros(len(known))
+        now, total = np.ones(len(known)), np.zeros(len(known))
         for k in range(SETTLE + AVERAGE):
-            opened = seating.tables()
-            seating.sweep(np.full(len(known), (STRENGTH + d0 * shards * opened.sum()) / (shards * len(known) + 1)))
-            seen += seating.tables() if k >= SETTLE else 0
-        less = np.minimum(d0 * seen / AVERAGE, guests[known])
+            fresh = (STRENGTH + d0 * shards * now.sum()) / (shards * len(known) + 1)
+            now = seated(whole, np.full(len(known), fresh), d0, rng)
+            total += now if k >= SETTLE else 0
+        less = np.minimum(d0 * total / AVERAGE, guests[known])
         root[:, known] = guests[known] - less, less, guests[known]
     return count - d * tables, d * tables, root
 
@@ -209,7 +187,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     text counts as empty and a null ``held_out`` as not held out. Rows may repeat.
     """
     spark = docs.sparkSession
-    shards = 1 << max(0, int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+    # By the amount of text alone, so that scores are the same on every cluster.
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(SHARDS, 1 << (size // SHARD_BYTES).bit_length())
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     binary = "words binary, pairs binary, context binary, seen binary, times binary, texts binary"
     chunks = stored(rows.mapInArrow(_chunks(shards), f"chunk bigint, shard int, {binary}, ids array<bigint>, sizes array<bigint>"), "word-pairs")
