@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.arrays import summed
 from demandcast.llm.words import Words, find_words, mix, slices, text_bytes
+from demandcast.session import stored
 
 # Customary notices of common licences, by SPDX identifier.
 TEMPLATES = {
@@ -250,7 +251,7 @@ def file_licences(files: DataFrame, templates: dict[str, str] = TEMPLATES) -> Da
     ``inherited_from`` names that folder. Several licence files in one folder
     count by their likeness, then by name. A null path inherits nothing.
     """
-    found = find_notices(files, templates).withColumn("folder", folder(F.col("path")))
+    found = stored(find_notices(files, templates), "notices").withColumn("folder", folder(F.col("path")))
     ranked = F.struct(-F.col("likeness"), F.col("licence"))
     owners = found.where(F.col("path").rlike(LICENCE_FILE) & F.col("licence").isNotNull())
     owners = owners.groupBy(F.col("folder").alias("owner")).agg(F.min_by("licence", ranked).alias("given"))
