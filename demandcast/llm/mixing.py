@@ -22,6 +22,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 MOST = 3  # times that a document may be taken
 GROUP = 50_000  # documents that are balanced together
 SPARE = 200  # documents of each group that the landing may still choose from
+MERGED = 200  # groups whose open documents are balanced together next
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -118,8 +119,9 @@ def balanced_copies(rows: DataFrame) -> DataFrame:
     a source come within a few documents of its target. Rows with the same
     values are told apart by nothing, so reruns agree. A null source is a
     source of its own; rows without words follow their source's probability.
-    Groups of ``GROUP`` documents are balanced first; what they leave open, a
-    bounded number of documents each, is decided by source.
+    Groups of ``GROUP`` documents are balanced first. What they leave open, a
+    bounded number of documents each, is balanced again for ``MERGED`` groups at a
+    time until so few groups of a source are left that one task can decide the rest.
     """
     names = rows.columns
     targets = source_targets(rows.select("source", "size")).withColumnRenamed("source", "of")
@@ -132,9 +134,16 @@ def balanced_copies(rows: DataFrame) -> DataFrame:
     placed = placed.drop("groups")
     first = stored(placed.groupBy("source", "part").applyInArrow(_balance, placed.schema), "balanced")
     is_open = (F.col("chance") > 0) & (F.col("chance") < 1)
-    landed = first.where(is_open).groupBy("source").applyInArrow(_land, first.schema)
+    decided, left = first.where(~is_open), first.where(is_open)
+    groups = (first.agg(F.max("part")).first()[0] or 0) + 1
+    while groups > MERGED:
+        merged = left.withColumn("part", F.floor(F.col("part") / MERGED))
+        again = stored(merged.groupBy("source", "part").applyInArrow(_balance, first.schema), "balanced")
+        decided, left = decided.unionByName(again.where(~is_open)), again.where(is_open)
+        groups = -(-groups // MERGED)
+    landed = left.groupBy("source").applyInArrow(_land, first.schema)
     copies = (F.floor("times") + F.col("chance")).cast("int")
-    return first.where(~is_open).unionByName(landed).select(*names, "source_size", "target", copies.alias("copies"))
+    return decided.unionByName(landed).select(*names, "source_size", "target", copies.alias("copies"))
 
 
 def mixed(docs: DataFrame) -> DataFrame:
