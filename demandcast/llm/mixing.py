@@ -20,7 +20,7 @@ from demandcast.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST = 3  # times that a document may be taken
-GROUP = 50_000  # documents that are balanced together
+GROUP = 5_000  # documents that are balanced together
 SPARE = 200  # documents of each group that the landing may still choose from
 MERGED = 200  # groups whose open documents are balanced together next
 
@@ -124,6 +124,7 @@ def balanced_copies(rows: DataFrame) -> DataFrame:
     time until so few groups of a source are left that one task can decide the rest.
     """
     names = rows.columns
+    rows = stored(rows, "sizes")  # targets, groups and the balancing read them; words are counted once
     targets = source_targets(rows.select("source", "size")).withColumnRenamed("source", "of")
     counted = rows.groupBy("source").agg(F.ceil(F.count("*") / GROUP).alias("groups")).withColumnRenamed("source", "of2")
     plan = targets.join(counted, F.col("of").eqNullSafe(F.col("of2"))).drop("of2")
