@@ -7,6 +7,8 @@ return the columns of ``documents``.
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.llm import byte_bpe, jaccard_join, mixing, personal_data, toxicity
@@ -48,9 +50,21 @@ STAGES = [
 ]
 
 
+def release_finished(spark: SparkSession) -> None:
+    """Free what finished stages hold.
+
+    Spark removes their shuffle files and broadcasts from the executors only
+    after the driver has collected the plans that refer to them, which a driver
+    with free memory puts off. Python's references go first, as they keep plans alive.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to ``documents``."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        release_finished(spark)
     return STAGES[-1][1](spark, docs, data_dir)
