@@ -1,6 +1,6 @@
 """The language of a text by its words, and by ever shorter letter runs for unknown words.
 
-Every language has log frequencies of its commonest words. A word that no
+Every language has log frequencies of its words. A word that no
 language knows is scored by its runs of four letters, if any is known, else by
 those of three, two, or single letters. Whole words are read, as in scripts
 without spaces a paragraph is one word.
@@ -8,52 +8,83 @@ without spaces a paragraph is one word.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm.words import find_words, slices
+from demandcast.llm.words import find_words, mix, slices
 from demandcast.session import stored
 from demandcast.sources.tables import read_table
 
 SAMPLE = 3_000  # documents of each language that are learnt from, about
-WORDS = 30_000  # words of each language
 LONGEST = 4  # letters of the longest runs
-PIECE = 10_000  # letters of a word that are scored at a time
 EVIDENCE = 20  # words that count fully towards a probability; more add no certainty
 UNKNOWN = "und"
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def letter_runs(words: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every run of ``n`` letters of ``words``, a space at both ends included: index of the word, and the run's hash."""
+    letters = np.frombuffer("".join(f" {w} " for w in words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    size = np.fromiter((len(w) + 2 for w in words), np.int64, len(words))
+    word = np.repeat(np.arange(len(words)), size)
+    at = np.flatnonzero(np.arange(len(letters)) + n <= np.cumsum(size)[word])
+    found = np.full(len(at), n, np.uint64)
+    for k in range(n):
+        found = mix(found * _STEP + letters[at + k])
+    return word[at], found
+
+
+@dataclass
+class Table:
+    """Log frequencies of hashed words or letter runs, a column for each language."""
+
+    names: np.ndarray  # sorted
+    scores: np.ndarray
+
+    def find(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each name, and whether it is there."""
+        if not len(self.names):
+            return np.zeros(len(names), np.int64), np.zeros(len(names), bool)
+        at = np.minimum(np.searchsorted(self.names, names), len(self.names) - 1)
+        return at, self.names[at] == names
 
 
 @dataclass
 class Profiles:
     languages: list[str]
-    words: np.ndarray  # hashes, sorted
-    scores: np.ndarray  # log frequency of each word in each language
-    runs: dict[str, int]  # row of ``run_scores``
-    run_scores: np.ndarray
-
-    def spelled(self, word: str) -> np.ndarray:
-        """Scores of a word that no language knows."""
-        word = f" {word} "
-        for n in range(min(LONGEST, len(word)), 0, -1):
-            total, known = np.zeros(len(self.languages)), 0
-            for start in range(0, len(word) - n + 1, PIECE):
-                places = range(start, min(start + PIECE, len(word) - n + 1))
-                at = [r for i in places if (r := self.runs.get(word[i : i + n])) is not None]
-                total += self.run_scores[at].sum(axis=0)
-                known += len(at)
-            if known:
-                return total / known
-        return np.zeros(len(self.languages))
-
-
-def _log_shares(counts: np.ndarray) -> np.ndarray:
-    return np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * len(counts)))
+    words: Table
+    runs: Table
+
+    def spelled(self, words: list[str]) -> np.ndarray:
+        """Scores of words that no language knows: the mean over their longest known runs."""
+        out = np.zeros((len(words), len(self.languages)))
+        left = np.arange(len(words))
+        for n in range(LONGEST, 0, -1):
+            word, names = letter_runs([words[i] for i in left.tolist()], n)
+            at, hit = self.runs.find(names)
+            word, at = word[hit], at[hit]
+            known = np.bincount(word, minlength=len(left))
+            for i in range(len(self.languages)):
+                out[left, i] = np.bincount(word, self.runs.scores[at, i], len(left)) / np.maximum(known, 1)
+            left = left[known == 0]
+            if not len(left):
+                break
+        return out
+
+
+def _table(counts: DataFrame, languages: list[str]) -> Table:
+    """Log frequencies from ``lang, name, n``; only these numbers reach the driver."""
+    place = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
+    rows = counts.select(place.alias("lang"), "name", "n").toArrow()
+    names, at = np.unique(rows.column("name").to_numpy().view(np.uint64), return_inverse=True)
+    table = np.full((len(names), len(languages)), 0.5, np.float32)
+    table[at, rows.column("lang").to_numpy()] += rows.column("n").to_numpy()
+    return Table(names, np.log(table / table.sum(axis=0, dtype=np.float64)).astype(np.float32))
 
 
 def learn(labelled: DataFrame) -> Profiles:
@@ -78,21 +109,23 @@ def learn(labelled: DataFrame) -> Profiles:
                 columns = [pa.array([lang] * len(names), pa.string()), pa.array(names.view(np.int64)), pa.array(spelled, pa.string()), pa.array(n)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "name", "word", "n"])
 
-    counts = rows.mapInArrow(count, "lang string, name bigint, word string, n bigint").groupBy("lang", "name").agg(F.first("word").alias("word"), F.sum("n").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "name"))
-    top = counts.withColumn("place", place).where(F.col("place") <= WORDS).select("lang", "name", "word", "n").toPandas()
-    languages = sorted(top.lang.unique().tolist())
-    column = {x: i for i, x in enumerate(languages)}
-    names, at = np.unique(top.name.to_numpy(np.int64).view(np.uint64), return_inverse=True)
-    counts = np.zeros((len(names), len(languages)))
-    np.add.at(counts, (at, top.lang.map(column).to_numpy(int)), top.n.to_numpy(float))
-    seen: list[Counter] = [Counter() for _ in languages]
-    for lang, word in zip(top.lang, top.word, strict=True):
-        word = f" {word} "
-        seen[column[lang]].update(word[i : i + n] for n in range(1, LONGEST + 1) for i in range(len(word) - n + 1))
-    runs = {run: i for i, run in enumerate(sorted(set().union(*seen)))} if seen else {}
-    run_counts = np.array([[c[run] for c in seen] for run in runs], float).reshape(len(runs), len(languages))
-    return Profiles(languages, names, _log_shares(counts), runs, _log_shares(run_counts))
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "word"):
+            langs, words = np.array(batch.column("lang").to_pylist(), dtype=object), batch.column("word").to_pylist()
+            for lang in set(langs.tolist()):
+                mine = [words[i] for i in np.flatnonzero(langs == lang).tolist()]
+                for n in range(1, LONGEST + 1):
+                    names, counts = np.unique(letter_runs(mine, n)[1], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(names), pa.string()), pa.array(names.view(np.int64)), pa.array(counts)], ["lang", "name", "n"])
+
+    words = rows.mapInArrow(count, "lang string, name bigint, word string, n bigint").groupBy("lang", "name").agg(F.first("word").alias("word"), F.sum("n").alias("n"))
+    words = stored(words, "language-words")
+    runs = words.select("lang", "word").mapInArrow(spell, "lang string, name bigint, n bigint").groupBy("lang", "name").agg(F.sum("n").alias("n"))
+    languages = sorted(row.lang for row in words.select("lang").distinct().toLocalIterator())
+    if not languages:
+        nothing = Table(np.zeros(0, np.uint64), np.zeros((0, 0), np.float32))
+        return Profiles([], nothing, nothing)
+    return Profiles(languages, _table(words, languages), _table(runs, languages))
 
 
 def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
@@ -108,15 +141,14 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
         known = shared.value
         for batch in slices(batches, "text"):
             words = find_words(batch.column("text"))
-            at = np.minimum(np.searchsorted(known.words, words.hash), len(known.words) - 1)
-            hit = known.words[at] == words.hash
+            at, hit = known.words.find(words.hash)
             scores = np.zeros((len(at), len(known.languages)))
-            scores[hit] = known.scores[at[hit]]
+            scores[hit] = known.words.scores[at[hit]]
             unseen = np.flatnonzero(~hit)
             _, first, back = np.unique(words.hash[unseen], return_index=True, return_inverse=True)
             if len(first):
                 spelled = [words.spelled(i).decode("utf-8", "ignore") for i in unseen[first].tolist()]
-                scores[unseen] = np.array([known.spelled(w) for w in spelled])[back]
+                scores[unseen] = known.spelled(spelled)[back]
             n = words.counts
             total = np.stack([np.bincount(words.text, s, len(n)) for s in scores.T], axis=1) * np.minimum(1, EVIDENCE / np.maximum(n, 1))[:, None]
             chance = np.exp(total - total.max(axis=1, keepdims=True))
