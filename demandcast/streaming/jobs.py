@@ -41,12 +41,14 @@ FACT_KEY = ["month", "zone_id", "ts_hour"]
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream what lands in ``folder`` as ``<table>*.parquet``, single files or folders of part files.
+    """Stream what lands in ``folder`` for ``table``, single files or folders of part files.
 
+    These are ``<table>.parquet`` and deliveries that add a number or date, such as
+    ``<table>_2016-01.parquet``. Other tables whose names begin alike are left alone.
     The schema is taken from the files present at start, as a file stream
     needs a fixed schema. A batch takes all new files unless a limit is given.
     """
-    pattern = f"{folder.rstrip('/')}/{table}*.parquet"
+    pattern = f"{folder.rstrip('/')}/{table}{{[.],[-_][0-9]*.}}parquet"
     reader = spark.readStream.schema(spark.read.parquet(pattern).schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
