@@ -40,8 +40,8 @@ LOOSE = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+(?:\x20?[\[(]at[\])]\x20?|\x20@\x20?|@\x20)[A-Za-z0-9-]{1,64}+(?:\.[A-Za-z0-9-]{1,64}+){1,8}+",
     "number": r"(?<![0-9])\(?[0-9](?:[\x20()./-]{0,2}+[0-9]){6,18}+(?![0-9])",
 }
-SAMPLE = 20_000  # candidates that the trees are fitted on, at most about
 TREES, DEPTH = 10, 3
+BINS = 256  # values of a feature that a tree can split at
 PRECISION = 0.9  # share of personal data among what a threshold must let through
 SPAN = "struct<start:bigint,end:bigint,hit:string,before:string,after:string>"
 
@@ -198,12 +198,14 @@ class Trees:
 
 
 def learn(docs: DataFrame) -> Trees:
-    """Fit the trees on about ``SAMPLE`` candidates of ``docs`` (``text``), chosen by a hash of their surroundings.
+    """Fit the trees on every candidate in ``docs`` (``text``).
 
     Exact matches in looser forms count as personal data, and look-alikes that
     fail clear checks don't. Other look-alikes could be either and teach nothing.
-    Two thirds of the sample fit the trees; the rest sets each kind's threshold
-    so that ``PRECISION`` of what passes is personal data.
+    Candidates that look the same to the trees become one row weighted by their
+    number, so what is fitted grows with their variety and not with the texts.
+    Each kind's threshold is the lowest score from which ``PRECISION`` of the
+    candidates are personal data.
     """
     found = _candidates(docs.select("text"))
     rewritten = F.concat(*(F.flatten(F.transform(k, _rewritten(k))) for k in KINDS if loosened(k, F.lit(""))))
@@ -211,19 +213,17 @@ def learn(docs: DataFrame) -> Trees:
     covered = lambda s: F.exists(every, lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"]))
     other = F.transform(F.filter("loose", lambda c: ~covered(c["span"])), lambda c: F.struct(c["kind"].alias("kind"), c["span"].alias("span"), F.lit(0.0).alias("label")))
     rows = found.select(F.explode(F.concat(rewritten, other)).alias("c")).select("c.*")
-    rows = stored(rows.where(fails(F.col("kind"), F.col("span")) == (F.col("label") == 0)), "candidates")
-    mark = F.pmod(F.xxhash64("span.hit", "span.before"), F.lit(1_000_000))
-    share = min(1.0, SAMPLE / max(1, rows.count()))
-    rows = rows.withColumn("mark", mark).where(F.col("mark") < share * 1_000_000)
+    rows = rows.where(fails(F.col("kind"), F.col("span")) == (F.col("label") == 0))
     inputs = F.array(*features(F.col("kind"), F.col("span")))
-    rows = stored(rows.select("kind", "label", "mark", inputs.alias("inputs")).coalesce(4), "training")
-    fit = rows.where("mark % 3 <> 0").select("label", array_to_vector("inputs").alias("features"))
-    if fit.select("label").distinct().count() < 2:
+    alike = rows.select("kind", "label", inputs.alias("inputs")).groupBy("kind", "label", "inputs").agg(F.count("*").cast("double").alias("weight"))
+    rows = stored(alike.coalesce(4), "training")
+    if rows.select("label").distinct().count() < 2:
         return Trees([], [], {})
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, cacheNodeIds=False).fit(fit)
+    fit = rows.select("label", "weight", array_to_vector("inputs").alias("features"))
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=BINS, weightCol="weight", seed=7, cacheNodeIds=False).fit(fit)
     trees = Trees([t._call_java("rootNode") for t in model.trees], list(model.treeWeights), {})
-    scored = rows.where("mark % 3 = 0").withColumn("score", F.round(trees.score([F.element_at("inputs", i + 1) for i in range(17)]), 6))
-    levels = scored.groupBy("kind", "score").agg(F.sum("label").alias("hits"), F.count("*").alias("rows")).collect()
+    scored = rows.withColumn("score", F.round(trees.score([F.element_at("inputs", i + 1) for i in range(17)]), 6))
+    levels = scored.groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("weight")).alias("hits"), F.sum("weight").alias("rows")).collect()
     for kind in KINDS:  # at most 2^DEPTH leaves per tree: few distinct scores
         hits = rows_seen = 0
         best = None

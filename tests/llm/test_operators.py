@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast.llm import byte_bpe, language_id, language_model, licenses, mixing, personal_data, top_k, toxicity
 from demandcast.llm.embedding_dedup import near_vectors
@@ -99,6 +100,14 @@ def test_common_loose_forms_are_found_too(spark):
     assert all(found[i] == (["email", "phone"] if i < 400 else []) for i in range(700))
 
 
+def test_one_address_among_many_numbers_teaches_its_kind(spark):
+    # Invented numbers and an invented address.
+    texts = spark.range(45_000).select(F.concat(F.lit("order "), F.col("id") + 2_000_000_000).alias("text"))
+    trees = personal_data.learn(texts.union(spark.createDataFrame([("write to kim@site.org",)], "text string")))
+    assert trees.thresholds["email"] is not None
+    assert trees.thresholds["phone"] is None
+
+
 def test_toxic_passages_are_found_in_unseen_texts(spark):
     rng = random.Random(6)
     calm, rude = [f"w{i}" for i in range(300)], ["blah", "meh", "ugh"]  # stand-ins for insults
