@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -123,3 +126,28 @@ def test_month_filter_is_pruned_to_its_folder(spark, small, tmp_path, capsys):
     plan = capsys.readouterr().out
     assert "month=2016_02" in plan and "month=2016_01" not in plan
     assert "ReadSchema: struct<PULocationID:bigint>" in plan
+
+
+def _watching(folder):
+    """Two batches of made-up trips of two months; the second says how many files ``folder`` had before it came."""
+
+    def rows(batches):
+        for _ in batches:
+            pass
+        batch = lambda n: pa.RecordBatch.from_pydict({"load_month": ["2016-01", "2016-02"] * 20_000, "files": [n] * 40_000})
+        yield batch(0)
+        end = time.time() + 20
+        while not (files := len(list(Path(folder).rglob("*.parquet")))) and time.time() < end:
+            time.sleep(0.1)
+        yield batch(files)
+
+    return rows
+
+
+def test_a_layer_is_written_while_its_rows_arrive(spark, tmp_path):
+    raw = spark.range(1).coalesce(1).mapInArrow(_watching(str(tmp_path)), "load_month string, files long")
+    store = LayerStore(spark, str(tmp_path))
+    etl.ingest_all(store, raw)
+    stored = store.read(SILVER)
+    assert stored.agg({"files": "max"}).first()[0] > 0
+    assert _counts(stored) == {"2016_01": 40_000, "2016_02": 40_000}
