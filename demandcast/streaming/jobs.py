@@ -32,7 +32,7 @@ from demandcast.operators.live_features import LIVE_FEATURES, put_counts
 from demandcast.operators.runs import latest_metrics
 from demandcast.plans.etl import GOLD_LAG_COLUMNS, with_month
 from demandcast.operators.features import lag_features, model_rows
-from demandcast.session import new_workspace, stored
+from demandcast.session import new_workspace, stored, unsorted_writes
 from demandcast.sources.columns import pickups_source
 from demandcast.sources.layers import LayerStore
 from demandcast.sources.results import ResultStore
@@ -98,7 +98,8 @@ def stream_silver(
         .option("path", silver_path)
         .outputMode("append")
     )
-    return _run(writer, continuous)
+    with unsorted_writes(spark):  # a query keeps the settings it started with
+        return _run(writer, continuous)
 
 
 def streaming_ingest_silver(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

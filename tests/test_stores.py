@@ -151,3 +151,13 @@ def test_a_layer_is_written_while_its_rows_arrive(spark, tmp_path):
     stored = store.read(SILVER)
     assert stored.agg({"files": "max"}).first()[0] > 0
     assert _counts(stored) == {"2016_01": 40_000, "2016_02": 40_000}
+
+
+def test_streamed_silver_is_written_while_its_rows_arrive(spark, tmp_path):
+    pq.write_table(pa.table({"n": [1]}), tmp_path / "landed.parquet")
+    landed = spark.readStream.schema("n long").parquet(f"{tmp_path}/landed*")
+    silver = f"{tmp_path}/out/silver"
+    streaming.stream_silver(spark, landed.mapInArrow(_watching(silver), "load_month string, files long"), silver, f"{tmp_path}/progress")
+    stored = spark.read.parquet(silver)
+    assert stored.agg({"files": "max"}).first()[0] > 0
+    assert _counts(stored) == {"2016_01": 40_000, "2016_02": 40_000}
