@@ -128,16 +128,19 @@ def test_month_filter_is_pruned_to_its_folder(spark, small, tmp_path, capsys):
     assert "ReadSchema: struct<PULocationID:bigint>" in plan
 
 
-def _watching(folder):
-    """Two batches of made-up trips of two months; the second says how many files ``folder`` had before it came."""
+def _watching(folder, known=0, patience=20):
+    """Two batches of made-up trips of two months; the second says how many new files ``folder`` had before it came.
+
+    ``known`` files are old ones. If none is new, the second batch comes after ``patience`` seconds.
+    """
 
     def rows(batches):
         for _ in batches:
             pass
         batch = lambda n: pa.RecordBatch.from_pydict({"load_month": ["2016-01", "2016-02"] * 20_000, "files": [n] * 40_000})
         yield batch(0)
-        end = time.time() + 20
-        while not (files := len(list(Path(folder).rglob("*.parquet")))) and time.time() < end:
+        end = time.time() + patience
+        while not (files := len(list(Path(folder).rglob("*.parquet"))) - known) and time.time() < end:
             time.sleep(0.1)
         yield batch(files)
 
@@ -153,6 +156,18 @@ def test_a_layer_is_written_while_its_rows_arrive(spark, tmp_path):
     assert _counts(stored) == {"2016_01": 40_000, "2016_02": 40_000}
 
 
+def test_an_overwritten_month_is_written_while_its_rows_arrive(spark, tmp_path):
+    store = LayerStore(spark, str(tmp_path))
+    old = spark.createDataFrame([("2016-02", 0), ("2016-03", 0)], "load_month string, files long")
+    etl.ingest_all(store, old)
+    known = len(list(tmp_path.rglob("*.parquet")))
+    raw = spark.range(1).coalesce(1).mapInArrow(_watching(str(tmp_path), known), "load_month string, files long")
+    assert store.overwrite_months(etl.with_month(raw).where("month = '2016_02'"), SILVER) == ["2016_02"]
+    stored = store.read(SILVER)
+    assert stored.agg({"files": "max"}).first()[0] > 0
+    assert _counts(stored) == {"2016_02": 40_000, "2016_03": 1}
+
+
 def test_streamed_silver_is_written_while_its_rows_arrive(spark, tmp_path):
     pq.write_table(pa.table({"n": [1]}), tmp_path / "landed.parquet")
     landed = spark.readStream.schema("n long").parquet(f"{tmp_path}/landed*")
