@@ -168,6 +168,20 @@ def test_an_overwritten_month_is_written_while_its_rows_arrive(spark, tmp_path):
     assert _counts(stored) == {"2016_02": 40_000, "2016_03": 1}
 
 
+def test_clean_trips_are_written_while_their_rows_arrive(spark, tmp_path, monkeypatch):
+    # The months are looked up first, without a write: that scan waits in vain.
+    raw = spark.range(1).coalesce(1).mapInArrow(_watching(str(tmp_path), patience=5), "load_month string, files long").selectExpr(
+        "*",
+        "CASE load_month WHEN '2016-01' THEN 7L END AS PULocationID",
+        "CAST(load_month || '-05' AS TIMESTAMP_NTZ) AS tpep_pickup_datetime",
+    )
+    monkeypatch.setattr(etl, "_trips", lambda *_: raw)
+    labelled = etl.quarantine_bad_trips(spark, "", str(tmp_path))
+    assert labelled.where("reason IS NULL").agg({"files": "max"}).first()[0] > 0
+    assert _counts(labelled.where("reason IS NULL")) == {"2016_01": 40_000}
+    assert _counts(labelled.where("reason = 'null_zone'")) == {"2016_02": 40_000}
+
+
 def test_streamed_silver_is_written_while_its_rows_arrive(spark, tmp_path):
     pq.write_table(pa.table({"n": [1]}), tmp_path / "landed.parquet")
     landed = spark.readStream.schema("n long").parquet(f"{tmp_path}/landed*")
