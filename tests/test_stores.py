@@ -168,6 +168,17 @@ def test_an_overwritten_month_is_written_while_its_rows_arrive(spark, tmp_path):
     assert _counts(stored) == {"2016_02": 40_000, "2016_03": 1}
 
 
+def test_new_months_are_written_while_their_rows_arrive(spark, tmp_path):
+    store = LayerStore(spark, str(tmp_path))
+    etl.ingest_all(store, spark.createDataFrame([("2016-01", 0)], "load_month string, files long"))
+    known = len(list(tmp_path.rglob("*.parquet")))
+    raw = spark.range(1).coalesce(1).mapInArrow(_watching(str(tmp_path), known), "load_month string, files long")
+    assert etl.ingest_new(store, raw, ["2016_01", "2016_02"]) == ["2016_02"]
+    stored = store.read(SILVER)
+    assert stored.agg({"files": "max"}).first()[0] > 0
+    assert _counts(stored) == {"2016_01": 1, "2016_02": 40_000}
+
+
 def test_clean_trips_are_written_while_their_rows_arrive(spark, tmp_path, monkeypatch):
     # The months are looked up first, without a write: that scan waits in vain.
     raw = spark.range(1).coalesce(1).mapInArrow(_watching(str(tmp_path), patience=5), "load_month string, files long").selectExpr(
