@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame
 ADDERS = 8
 
 
-def summed(rows: DataFrame, kind: type) -> dict[int, np.ndarray]:
-    """Add up the arrays of ``rows`` (``part int, data binary``) that have the same ``part``."""
+def sums(rows: DataFrame, kind: type) -> DataFrame:
+    """``part, data``: the sum of all arrays of ``rows`` (``part int, data binary``) that have the same ``part``."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        found: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, data in zip(batch.column("part").to_pylist(), batch.column("data"), strict=True):
-                sums[part] = sums.get(part, 0) + np.frombuffer(data.as_buffer(), kind)
-        data = pa.array([x.tobytes() for x in sums.values()], pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), data], ["part", "data"])
+                found[part] = found.get(part, 0) + np.frombuffer(data.as_buffer(), kind)
+        data = pa.array([x.tobytes() for x in found.values()], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int32()), data], ["part", "data"])
 
     schema = "part int, data binary"
-    sums = rows.select("part", "data").repartition(ADDERS).mapInArrow(add, schema).repartition(1).mapInArrow(add, schema)
-    return {row.part: np.frombuffer(row.data, kind) for row in sums.toLocalIterator()}
+    return rows.select("part", "data").repartition(ADDERS).mapInArrow(add, schema).repartition(1).mapInArrow(add, schema)
+
+
+def summed(rows: DataFrame, kind: type) -> dict[int, np.ndarray]:
+    """The arrays of ``sums`` by their ``part``."""
+    return {row.part: np.frombuffer(row.data, kind) for row in sums(rows, kind).toLocalIterator()}

@@ -23,20 +23,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(least.toDF("a", "b")).distinct()
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node has one link to a smaller one, or only links to larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up"))
+    ends = ends.union(edges.select("b", F.lit(0), F.lit(1)))
+    per_node = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return per_node.where(F.col("down") + F.col("up") > 1).count() == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, root`` for every linked node; ``root`` is the smallest node of its component.
 
     ``links`` holds pairs of integers in its first two columns, in any order
     and repeated at will; pairs with a null and loops link nothing. Alternates
-    the two star steps until the links no longer change, a number of times that
-    grows with the logarithm of the longest path. Each step reads its input several
-    times, so it is stored first: otherwise every use would repeat the whole plan before it.
+    the two star steps until each component is one star around its smallest node,
+    a number of times that grows with the logarithm of the longest path. Each step
+    reads its input several times, so it is stored first: otherwise every use would
+    repeat the whole plan before it.
     """
     edges = stored(links.toDF("a", "b").where("a <> b").distinct(), "links")
-    before = None
     while True:
         edges = stored(_small_star(stored(_large_star(edges), "links")), "links")
-        state = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
-        if state == before:
+        if _only_stars(edges):
             return edges.toDF("node", "root")
-        before = state

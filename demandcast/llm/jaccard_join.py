@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandcast.llm.arrays import summed
+from demandcast.llm.arrays import sums
 from demandcast.llm.components import components
 from demandcast.llm.words import find_words, mix, shingles, slices
 from demandcast.session import stored
@@ -33,10 +33,10 @@ BITS = 512  # of a set's parity sketch
 
 
 def _shingle_order(texts: DataFrame, size: int) -> np.ndarray:
-    """How many documents hold the shingles of each slot: 8 MB whatever the input.
+    """How common the shingles of each slot are, on a scale of 256 steps: 2 MB whatever the input.
 
-    The order only has to be the same for all documents, so sharing slots
-    costs some pruning and no result.
+    The order only has to be the same for all documents, so sharing slots or
+    steps costs some pruning and no result.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +46,13 @@ def _shingle_order(texts: DataFrame, size: int) -> np.ndarray:
             seen += np.bincount((found % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS).astype(np.uint32)
         yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.array([seen.tobytes()], pa.binary())], ["part", "data"])
 
-    return summed(texts.mapInArrow(count, "part int, data binary"), np.uint32)[0]
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = [np.minimum(255, np.rint(8 * np.log2(1.0 + np.frombuffer(x.as_buffer(), np.uint32)))) for x in batch.column("data")]
+            yield pa.RecordBatch.from_arrays([pa.array([x.astype(np.uint8).tobytes() for x in steps], pa.binary())], ["data"])
+
+    ranks = sums(texts.mapInArrow(count, "part int, data binary"), np.uint32).mapInArrow(rank, "data binary")
+    return np.frombuffer(ranks.first().data, np.uint8)
 
 
 def _set_hash(items: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -205,7 +211,7 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         meet.join(placed.select("grp", F.col("unit").alias("a"), "root"), "grp").join(placed.select(F.col("grp").alias("grp2"), F.col("unit").alias("b"), F.col("root").alias("root2")), "grp2").where("root <> root2").select("a", "b")
     )
     second = stored(_ordered(second).join(first, ["a", "b"], "left_anti"), "second-pairs")
-    more = stored(_links(docs, units, second, size, percent), "second-links")
+    more = second if second.isEmpty() else stored(_links(docs, units, second, size, percent), "second-links")
     found = found if more.isEmpty() else components(found.union(more))
 
     own = rows.select("doc_id", "n", "unit").join(found, F.col("unit") == F.col("node"), "left")

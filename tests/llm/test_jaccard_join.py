@@ -7,7 +7,8 @@ import re
 
 import pytest
 
-from demandcast.llm.jaccard_join import jaccard_classes, keep_one_per_class
+from demandcast.llm import components as stars
+from demandcast.llm.jaccard_join import SLOTS, _shingle_order, jaccard_classes, keep_one_per_class
 
 
 def shingle_set(text, size):
@@ -68,3 +69,28 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_empty_table(spark):
     assert jaccard_classes(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_the_driver_gets_one_byte_for_each_slot_of_the_shingle_order(spark):
+    docs = spark.createDataFrame([("often seen",)] * 40 + [("seen once",)], "text string")
+    order = _shingle_order(docs, 4)
+    assert order.nbytes == SLOTS
+    assert sorted(order[order > 0]) == [8, 43]
+
+
+def test_components_of_stars_take_one_round(spark, monkeypatch):
+    written, stored = [], stars.stored
+    monkeypatch.setattr(stars, "stored", lambda df, name: written.append(name) or stored(df, name))
+    links = [(10 * i + k, 10 * i) for i in range(5) for k in range(1, 4)]
+    found = stars.components(spark.createDataFrame(links, "a long, b long"))
+    assert sorted(map(tuple, found.collect())) == sorted(links)
+    assert len(written) == 3
+
+
+def test_components_of_long_paths_and_rings(spark):
+    rng = random.Random(8)
+    path, ring = rng.sample(range(100, 200), 60), rng.sample(range(200, 300), 30)
+    links = [*zip(path, path[1:]), *zip(ring, ring[1:] + ring[:1]), (1, 1), (5, None)]
+    found = stars.components(spark.createDataFrame(links, "a long, b long"))
+    want = [(x, min(group)) for group in (path, ring) for x in group if x != min(group)]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
